@@ -70,15 +70,15 @@ def with_next_sequence(changes: DataFrame, keys: Sequence[str], sequence: str, n
     one summary row per (key, bucket).  Requires unique (key, sequence).
     """
     bucket = F.floor(F.unix_micros(F.col(sequence).cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
-    staged = changes.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(sequence)
+    staged = changes.withColumn("_time_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_time_bucket").orderBy(sequence)
     staged = staged.withColumn("_next_inner", F.lead(sequence).over(inner))
-    firsts = staged.groupBy(*keys, "_bucket").agg(F.min(sequence).alias("_first"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    edges = firsts.select(*keys, "_bucket", F.lead("_first").over(across).alias("_next_bucket_first"))
-    joined = staged.join(edges, [*keys, "_bucket"], "left")
+    firsts = staged.groupBy(*keys, "_time_bucket").agg(F.min(sequence).alias("_first"))
+    across = Window.partitionBy(*keys).orderBy("_time_bucket")
+    edges = firsts.select(*keys, "_time_bucket", F.lead("_first").over(across).alias("_next_bucket_first"))
+    joined = staged.join(edges, [*keys, "_time_bucket"], "left")
     return joined.withColumn(next_name, F.coalesce("_next_inner", "_next_bucket_first")).drop(
-        "_bucket", "_next_inner", "_next_bucket_first")
+        "_time_bucket", "_next_inner", "_next_bucket_first")
 
 
 def scd2_versions(changes: DataFrame, keys: Sequence[str], sequence: str, is_delete: str,

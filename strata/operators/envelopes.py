@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.timezones import utc_date, utc_hour, utc_instant
+
 #: The three routed topics; envelopes of any other topic stay in bronze only.
 MARKETING = "business_events_marketing"
 LOGISTICS = "business_events_logistics"
@@ -27,7 +29,9 @@ def decode(envelopes: DataFrame) -> DataFrame:
 
     Lineage columns (``source_file``, ``file_mod_time``) pass through when present.
     """
-    lineage = [c for c in ("source_file", "file_mod_time") if c in envelopes.columns]
+    lineage = [F.col("source_file")] if "source_file" in envelopes.columns else []
+    if "file_mod_time" in envelopes.columns:
+        lineage.append(utc_instant(envelopes, "file_mod_time").alias("file_mod_time"))
     return envelopes.select(
         F.col("key").cast("string").alias("event_id"),
         F.parse_json(F.col("value").cast("string")).alias(PAYLOAD),
@@ -77,16 +81,6 @@ STORE_OPS_ROUTE = Route(STORE_OPS, (
     time_column="extracted_timestamp")
 
 
-def utc_date(ts: Column) -> Column:
-    """UTC calendar date of an instant, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def utc_hour(ts: Column) -> Column:
-    """UTC hour (0-23) of an instant, whatever the session zone."""
-    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(86400)) / 3600).cast("int")
-
-
 def _event_id() -> Column:
     return F.coalesce(F.col("extracted_event_id"), F.col("event_id")).alias("event_id")
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.service_time import service_clock as _service_clock
 from strata.functions.service_time import service_timestamp
-from strata.functions.timezones import DEFAULT_LOCAL_ZONE, local_wall_time
+from strata.functions.timezones import DEFAULT_LOCAL_ZONE, local_wall_time, utc_instant, utc_week_start
 from strata.operators import cdc, keys
 from strata.operators.expectations import FAIL, WARN, Expectation, check, enforce
-from strata.session import run_clock
+from strata.session import fresh_dir, run_clock
+from strata.streaming import changes as incremental
 from strata.sources.tables import read_table
 
 TYPE_TABLE = "absence_type_raw"
@@ -136,7 +137,27 @@ def service_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_time_stamps(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_LOCAL_ZONE) -> DataFrame:
     """Each landed absence file's modification time as local wall-clock time, with its row count."""
     raw = read_table(spark, tables_dir, ABSENCE_TABLE)
-    per_file = raw.groupBy("file_name").agg(F.min("file_mod_time").alias("file_mod_time"),
+    per_file = raw.groupBy("file_name").agg(F.min(utc_instant(raw, "file_mod_time")).alias("file_mod_time"),
                                             F.count(F.lit(1)).alias("rows"))
     return per_file.select("file_name", "file_mod_time", local_wall_time("file_mod_time", zone).alias("local_mod_time"),
                            "rows")
+
+
+def absence_type_scd1_incremental(spark: SparkSession, tables_dir: str, table: str | None = None,
+                                  buckets: int = incremental.DEFAULT_BUCKETS) -> DataFrame:
+    """Apply absence-type changes to a type 1 table in weekly arrival batches.
+
+    Batches are the weeks (Monday start, UTC) of the files' modification times,
+    applied oldest first, one commit each; older changes that arrive late never
+    overwrite newer ones, so the final table equals the one-pass result.
+    """
+    table = table or fresh_dir(spark, "absence-type-scd1")
+    raw = read_table(spark, tables_dir, TYPE_TABLE)
+    changes = type_changes(raw).withColumn("_week", utc_week_start(utc_instant(raw, "file_mod_time")))
+    timed = changes.filter(F.col("absence_creation_datetime").isNotNull()).select(
+        "absence_code", *CHANGE_ORDER, "_week")
+    staged = incremental.staged_batches(spark, timed, "_week", ["absence_code"], f"{table}-work", buckets)
+    for _, batch, touched in staged:
+        incremental.apply_scd1_batch(spark, batch, touched, ["absence_code"], CHANGE_ORDER, table)
+    return incremental.read_scd1(spark, table).select(
+        "absence_code", "absence_description", "absence_creation_datetime")

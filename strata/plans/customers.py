@@ -18,7 +18,9 @@ from strata.functions.text import EMAIL_PATTERN, matches_whole
 from strata.functions.timezones import epoch_seconds_to_timestamp
 from strata.operators import cdc
 from strata.operators.expectations import DROP, FAIL, WARN, Expectation, enforce
-from strata.session import run_clock
+from strata.functions.timezones import utc_date, utc_instant
+from strata.session import fresh_dir, run_clock
+from strata.streaming import changes as incremental
 from strata.sources.tables import read_table
 
 CDC_TABLE = "customer_cdc"
@@ -116,3 +118,27 @@ def customers_as_of(spark: SparkSession, tables_dir: str,
     """Each customer's version in force at ``instant``."""
     micros = int(instant.timestamp() * 1_000_000)
     return cdc.as_of(customer_history(spark, tables_dir), F.timestamp_micros(F.lit(micros)))
+
+
+def customer_scd2_incremental(spark: SparkSession, tables_dir: str, table: str | None = None,
+                              buckets: int = incremental.DEFAULT_BUCKETS) -> DataFrame:
+    """Apply customer changes to the type 2 history in daily arrival batches (UTC day of landing).
+
+    Each batch is validated inside its own job (a NULL id aborts it before the
+    commit; missing operations and bad e-mails are dropped) and merged into the
+    touched key buckets only.  Late changes give the same history as one pass.
+    """
+    table = table or fresh_dir(spark, "customer-scd2")
+    raw = read_table(spark, tables_dir, CDC_TABLE)
+    # Rows with a NULL id stay in so that the batch's key guard sees them and aborts the commit.
+    kept = raw.filter((F.col("operation").isNotNull() & email_ok() & F.col("timestamp").isNotNull())
+                      | F.col("customer_id").isNull())
+    changes = kept.select(
+        "customer_id", epoch_seconds_to_timestamp("timestamp").alias("seq"),
+        F.coalesce(is_delete(), F.lit(False)).alias("is_delete"), *PAYLOAD,
+        utc_date(utc_instant(raw, "file_mod_time")).alias("_day"))
+    staged = incremental.staged_batches(spark, changes, "_day", ["customer_id"], f"{table}-work", buckets)
+    for _, batch, touched in staged:
+        incremental.apply_scd2_batch(spark, batch, touched, ["customer_id"], "seq", "is_delete", PAYLOAD, table)
+    history = incremental.read_scd2(spark, table)
+    return history.withColumn("timestamp_datetime", F.col("__START_AT")).select(*HISTORY_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import exact, ratio, round_money
+from strata.functions.timezones import utc_instant
 from strata.operators import envelopes as E
 from strata.sources.tables import read_table
 
@@ -120,6 +121,6 @@ def unrouted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("envelopes"),
         F.count_distinct("key").alias("distinct_keys"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.min("file_mod_time").alias("first_landed"),
-        F.max("file_mod_time").alias("last_landed"),
+        F.min(utc_instant(raw, "file_mod_time")).alias("first_landed"),
+        F.max(utc_instant(raw, "file_mod_time")).alias("last_landed"),
     )
