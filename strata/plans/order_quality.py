@@ -23,8 +23,11 @@ from strata.sources.tables import read_table
 RAW_SALES_TABLE = "txn_feed"
 
 
-def type_sales(raw: DataFrame) -> DataFrame:
-    """Typed sales lines in the declared column order; untypable text becomes NULL."""
+def type_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed sales lines in the declared column order; untypable text becomes NULL.
+
+    Columns named in ``keep`` (lineage such as ``file_mod_time``) follow unchanged.
+    """
     typed = {
         "order_timestamp": to_utc_timestamp_text("order_timestamp"),
         "order_date": to_date_ymd("order_date"),
@@ -37,7 +40,7 @@ def type_sales(raw: DataFrame) -> DataFrame:
     return raw.select([
         (typed[f.name] if f.name in typed else F.col(f.name)).cast(f.dataType).alias(f.name)
         for f in TYPED_SALES.fields
-    ])
+    ] + [F.col(c) for c in keep])
 
 
 def typed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +217,55 @@ def file_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_flags(spark: SparkSession, raw_bronze: DataFrame) -> DataFrame:
     """Rebuild the flag columns from retained raw bronze rows (input never altered)."""
     return Q.flag(type_sales(raw_bronze)).select("order_id", "source_file", "is_quarantined", "quarantine_reason")
+
+
+def replay_from_bronze(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the flagged table from the retained raw bronze table into a fresh output.
+
+    The raw table is read as a stream with a new restart position, so the
+    rebuild processes every retained file once and a later run would take only
+    files added since.  The input is only read.
+    """
+    from strata.session import fresh_dir
+
+    output = output or fresh_dir(spark, "sales-flagged-replay")
+    schema = read_table(spark, tables_dir, RAW_SALES_TABLE).schema
+    raw = (spark.readStream.schema(schema).option("pathGlobFilter", f"{RAW_SALES_TABLE}.parquet")
+           .option("maxFileAge", "36500d").parquet(tables_dir))
+    flagged = replay_flags(spark, raw)
+    query = (flagged.writeStream.format("parquet").option("path", f"{output}/table")
+             .option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{output}/table")
+
+
+def rescue_untypable(raw: DataFrame, typed: dict) -> DataFrame:
+    """Typed columns plus ``_rescued_data``: a JSON object of raw values that did not fit their type.
+
+    ``typed`` maps column names to typing expressions over the raw text.  A value
+    is rescued when the text is present but typing gives NULL; rows where
+    everything fits carry NULL.
+    """
+    pairs = []
+    for name, expr in typed.items():
+        pairs += [F.lit(name), F.when(F.col(name).isNotNull() & expr.isNull(), F.col(name))]
+    rescued = F.to_json(F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull()))
+    out = raw.select(*[(typed[c] if c in typed else F.col(c)).alias(c) for c in raw.columns],
+                     F.when(rescued != "{}", rescued).alias("_rescued_data"))
+    return out
+
+
+def rescued_data_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed order lines with every untypable value kept as text in ``_rescued_data``."""
+    raw = read_table(spark, tables_dir, RAW_SALES_TABLE)
+    typed = {
+        "order_timestamp": to_utc_timestamp_text("order_timestamp"),
+        "order_date": to_date_ymd("order_date"),
+        "qty": to_int_strict("qty"),
+        "unit_price": to_double("unit_price"),
+        "discount_pct": to_double("discount_pct"),
+        "total_amount": to_double("total_amount"),
+        "shipping_cost": to_double("shipping_cost"),
+    }
+    out = rescue_untypable(raw.drop("file_mod_time"), typed)
+    return out.select(*[f.name for f in TYPED_SALES.fields], "_rescued_data")

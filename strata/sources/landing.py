@@ -172,7 +172,7 @@ def parquet_reader(schema: StructType, name_column: str = "source_file", with_mo
     return read
 
 
-def discover_json_schema(spark: SparkSession, landing: str, glob: str = "*.json") -> StructType:
+def discover_json_schema(spark: SparkSession, landing: str, glob: str = "*") -> StructType:
     """Schema of a JSON landing folder, inferred once in batch and then fixed for the stream."""
     return spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").json(landing).schema
 
