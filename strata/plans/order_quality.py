@@ -89,17 +89,8 @@ def remediation_queue_summary(spark: SparkSession, tables_dir: str, clock: _dt.d
 
 
 def curated_sales(spark: SparkSession, tables_dir: str, clock: _dt.datetime | None = None) -> DataFrame:
-    """Valid lines plus repaired lines, tagged by ``record_origin``; duplicates kept.
-
-    Both branches come from one flagged scan; Spark reuses the scan's exchange-free
-    pipeline for each branch of the union.
-    """
-    flagged = flagged_sales(spark, tables_dir)
-    valid = Q.valid_rows(flagged).withColumn("record_origin", F.lit("valid"))
-    repaired = (Q.repair(Q.quarantined_rows(flagged))
-                .withColumn("record_origin", F.lit("repaired"))
-                .withColumn("repair_applied_at", run_clock(spark, clock)))
-    return valid.unionByName(repaired, allowMissingColumns=True)
+    """Valid lines plus repaired lines, tagged by ``record_origin``; duplicates kept (one scan)."""
+    return Q.curate(flagged_sales(spark, tables_dir), run_clock(spark, clock))
 
 
 def curated_sales_summary(spark: SparkSession, tables_dir: str, clock: _dt.datetime | None = None) -> DataFrame:

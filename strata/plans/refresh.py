@@ -143,8 +143,7 @@ def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunRepo
         "sales_silver_quarantined": quarantined,
         "sales_silver_repaired": repaired,
         "sales_quarantine_remediation_queue": Q.remediation(quarantined, rules).withColumn("detected_at", clock),
-        "sales_silver_curated": valid.withColumn("record_origin", F.lit("valid")).unionByName(
-            repaired.withColumn("record_origin", F.lit("repaired")), allowMissingColumns=True),
+        "sales_silver_curated": Q.curate(flagged, clock, rules),
         "sales_analytics": order_quality.summarise_sales(valid, clock),
         "sales_dq_rule_breakdown": _rule_breakdown(quarantined),
         "sales_dq_monitoring": _monitoring(flagged, clock),
