@@ -124,3 +124,29 @@ def unrouted_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(utc_instant(raw, "file_mod_time")).alias("first_landed"),
         F.max(utc_instant(raw, "file_mod_time")).alias("last_landed"),
     )
+
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: envelopes landed, distinct messages, copies delivered again, and files holding copies.
+
+    A message is identified by (topic, partition, offset); every further landed
+    row with the same identity is a redelivered copy.  Counting the distinct
+    identities is an aggregate over the identity columns, so the copies of a
+    busy topic spread over many tasks.
+    """
+    raw = read_table(spark, tables_dir, ENVELOPE_TABLE)
+    per_message = raw.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("source_file").alias("files"))
+    files_with_copies = raw.select("topic", "partition", "offset", "source_file").join(
+        per_message.filter(F.col("copies") > 1).select("topic", "partition", "offset"),
+        ["topic", "partition", "offset"], "left_semi")
+    redelivery_files = files_with_copies.groupBy("topic").agg(
+        F.count_distinct("source_file").alias("files_with_copies"))
+    counts = per_message.groupBy("topic").agg(
+        F.sum("copies").alias("envelopes"),
+        F.count(F.lit(1)).alias("distinct_messages"))
+    return counts.join(redelivery_files, "topic", "left").select(
+        "topic", "envelopes", "distinct_messages",
+        (F.col("envelopes") - F.col("distinct_messages")).alias("redelivered_copies"),
+        F.coalesce("files_with_copies", F.lit(0)).cast("bigint").alias("files_with_copies"))

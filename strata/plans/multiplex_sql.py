@@ -131,3 +131,19 @@ FROM event_envelopes
 WHERE topic NOT IN ('business_events_marketing', 'business_events_logistics', 'business_events_store_ops')
 GROUP BY topic
 """
+
+REDELIVERED_COPIES_PER_TOPIC = """
+WITH per_message AS (
+  SELECT topic, "partition", "offset", COUNT(*) AS copies FROM event_envelopes GROUP BY ALL
+),
+files AS (
+  SELECT e.topic, COUNT(DISTINCT e.source_file) AS files_with_copies
+  FROM event_envelopes e JOIN per_message m USING (topic, "partition", "offset")
+  WHERE m.copies > 1 GROUP BY e.topic
+)
+SELECT p.topic, CAST(SUM(copies) AS BIGINT) AS envelopes, COUNT(*) AS distinct_messages,
+  CAST(SUM(copies) - COUNT(*) AS BIGINT) AS redelivered_copies,
+  CAST(coalesce(MAX(f.files_with_copies), 0) AS BIGINT) AS files_with_copies
+FROM per_message p LEFT JOIN files f ON p.topic = f.topic
+GROUP BY p.topic
+"""

@@ -35,3 +35,19 @@ SELECT subsidiary_id, category, sku, CAST(SUM(qty) AS BIGINT) AS units_sold,
   CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue
 FROM silver GROUP BY ALL
 """
+
+LATE_LINES_PER_FEED_AND_DAY = """
+WITH lines AS (
+  SELECT feed, CAST(file_mod_time AS DATE) AS landing_date,
+    epoch(file_mod_time) - epoch(CASE WHEN regexp_full_match(order_timestamp,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?')
+      THEN try_strptime(substr(order_timestamp, 1, 10) || ' ' || substr(order_timestamp, 12, 8), '%Y-%m-%d %H:%M:%S')
+      END) AS lag
+  FROM order_feed
+)
+SELECT feed, landing_date, COUNT(*) AS lines,
+  COUNT(*) FILTER (WHERE lag > 86400) AS late_over_1d,
+  COUNT(*) FILTER (WHERE lag > 7 * 86400) AS late_over_7d,
+  COUNT(*) FILTER (WHERE lag > 30 * 86400) AS late_over_30d
+FROM lines GROUP BY ALL
+"""

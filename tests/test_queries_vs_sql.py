@@ -26,6 +26,7 @@ CASES = [
     (orders.orders_silver, orders_sql.SILVER_ORDER_LINES, ()),
     (orders.daily_scorecard, orders_sql.DAILY_SUBSIDIARY_SCORECARD, ()),
     (orders.product_performance, orders_sql.PRODUCT_UNITS_AND_REVENUE, ()),
+    (orders.late_arrival_profile, orders_sql.LATE_LINES_PER_FEED_AND_DAY, ()),
     (order_quality.typed_sales, order_quality_sql.TYPED_SALES_LINES, ()),
     (order_quality.flagged_sales, order_quality_sql.QUARANTINE_FLAGS, ()),
     (order_quality.valid_sales, order_quality_sql.VALID_SALES_LINES, ()),
@@ -54,6 +55,7 @@ CASES = [
     (multiplex.total_envelopes, multiplex_sql.ENVELOPE_COUNT, ()),
     (multiplex.rows_per_topic, multiplex_sql.ENVELOPES_PER_TOPIC, ()),
     (multiplex.unrouted_events, multiplex_sql.UNROUTED_TOPIC_PROFILE, ()),
+    (multiplex.redelivery_report, multiplex_sql.REDELIVERED_COPIES_PER_TOPIC, ()),
     (customers.customer_changes_clean, customers_sql.CLEAN_CUSTOMER_CHANGES, ()),
     (customers.email_validation, customers_sql.EMAIL_CHECKS, ()),
     (customers.epoch_to_timestamp, customers_sql.EPOCH_SECONDS_AS_TIMESTAMPS, ()),
