@@ -1,6 +1,6 @@
 """Change data capture: apply keyed, sequenced changes as type 1 or type 2 tables.
 
-Contract (independent of how changes are batched or in which order they arrive):
+Semantics (independent of how changes are batched or in which order they arrive):
 
 * Type 1 keeps, per key, the whole row of the change with the greatest
   ordering tuple (sequence first, then caller-chosen tie-breakers).  Its NULLs
@@ -62,13 +62,17 @@ def collapse_same_sequence(changes: DataFrame, keys: Sequence[str], sequence: st
 
 
 def with_next_sequence(changes: DataFrame, keys: Sequence[str], sequence: str, next_name: str,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add each change's successor sequence within its key (NULL for the last).
 
     Changes are windowed by (key, time bucket); the last change of a bucket takes
     the first sequence of the key's next non-empty bucket, found by a window over
-    one summary row per (key, bucket).  Requires unique (key, sequence).
+    one summary row per (key, bucket).  Requires unique (key, sequence).  With
+    ``bucket_seconds=None`` a plain window per key is used, which callers may
+    choose only when the input's size is known to be small.
     """
+    if bucket_seconds is None:
+        return changes.withColumn(next_name, F.lead(sequence).over(Window.partitionBy(*keys).orderBy(sequence)))
     bucket = F.floor(F.unix_micros(F.col(sequence).cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
     staged = changes.withColumn("_time_bucket", bucket)
     inner = Window.partitionBy(*keys, "_time_bucket").orderBy(sequence)

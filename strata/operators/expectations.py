@@ -114,3 +114,24 @@ def report_frame(df: DataFrame, table_name: str, rules: Sequence[Expectation]) -
         f"stack({len(rules)}, {pairs}) AS (rule_name, action, violations)",
         "rows_checked",
     ).select("table_name", "rule_name", "action", "rows_checked", F.col("violations").cast("bigint"))
+
+
+def observed(df: DataFrame, rules: Sequence[Expectation], name: str):
+    """Attach the rules' violation counts to ``df`` as observed metrics, without another pass.
+
+    Returns ``(df, observation)``; ``observation.get`` holds ``rows_checked`` and
+    one count per rule once an action (a write, a streaming micro-batch) has
+    run on the returned frame.
+    """
+    from pyspark.sql import Observation
+
+    observation = Observation(name)
+    metrics = [F.count(F.lit(1)).alias("rows_checked"), *[F.count_if(~r.passes()).alias(r.name) for r in rules]]
+    return df.observe(observation, *metrics), observation
+
+
+def validated_view(df: DataFrame, rules: Sequence[Expectation], name: str):
+    """Name ``df`` as a temporary view with warn rules attached (counted when the view is read)."""
+    checked, observation = observed(df, rules, name)
+    checked.createOrReplaceTempView(name)
+    return checked, observation

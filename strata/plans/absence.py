@@ -156,8 +156,9 @@ def absence_type_scd1_incremental(spark: SparkSession, tables_dir: str, table: s
     changes = type_changes(raw).withColumn("_week", utc_week_start(utc_instant(raw, "file_mod_time")))
     timed = changes.filter(F.col("absence_creation_datetime").isNotNull()).select(
         "absence_code", *CHANGE_ORDER, "_week")
-    staged = incremental.staged_batches(spark, timed, "_week", ["absence_code"], f"{table}-work", buckets)
-    for _, batch, touched in staged:
-        incremental.apply_scd1_batch(spark, batch, touched, ["absence_code"], CHANGE_ORDER, table)
+    staged = incremental.staged_batches(spark, timed, "_week", ["absence_code"], f"{table}-work", buckets,
+                                          table=table)
+    for _, batch, touched, _ in staged:
+        incremental.apply_scd1_batch(batch.sparkSession, batch, touched, ["absence_code"], CHANGE_ORDER, table)
     return incremental.read_scd1(spark, table).select(
         "absence_code", "absence_description", "absence_creation_datetime")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the absence jobs from the landed tables.
+"""SQL restatement (DuckDB dialect) restating the absence jobs from the landed tables.
 
 The constants read the views ``absence_type_raw`` and ``absence_raw``.
 """

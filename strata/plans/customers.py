@@ -137,8 +137,10 @@ def customer_scd2_incremental(spark: SparkSession, tables_dir: str, table: str |
         "customer_id", epoch_seconds_to_timestamp("timestamp").alias("seq"),
         F.coalesce(is_delete(), F.lit(False)).alias("is_delete"), *PAYLOAD,
         utc_date(utc_instant(raw, "file_mod_time")).alias("_day"))
-    staged = incremental.staged_batches(spark, changes, "_day", ["customer_id"], f"{table}-work", buckets)
-    for _, batch, touched in staged:
-        incremental.apply_scd2_batch(spark, batch, touched, ["customer_id"], "seq", "is_delete", PAYLOAD, table)
+    staged = incremental.staged_batches(spark, changes, "_day", ["customer_id"], f"{table}-work", buckets,
+                                          table=table)
+    for _, batch, touched, size in staged:
+        incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["customer_id"], "seq", "is_delete",
+                                     PAYLOAD, table, input_bytes=size)
     history = incremental.read_scd2(spark, table)
     return history.withColumn("timestamp_datetime", F.col("__START_AT")).select(*HISTORY_COLUMNS)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the customer jobs from the change feed.
+"""SQL restatement (DuckDB dialect) restating the customer jobs from the change feed.
 
 Each constant reads the change feed registered as the view ``customer_cdc``.
 """

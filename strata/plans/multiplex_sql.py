@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the multiplex jobs from the landed envelopes.
+"""SQL restatement (DuckDB dialect) restating the multiplex jobs from the landed envelopes.
 
 Each constant reads the envelope table registered as the view ``event_envelopes``.
 """

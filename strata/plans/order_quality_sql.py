@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the order-quality jobs from the raw table.
+"""SQL restatement (DuckDB dialect) restating the order-quality jobs from the raw table.
 
 Each constant reads the raw order-line table registered as the view
 ``txn_feed`` and returns what the job of the same name returns, except for run

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) restating the order jobs from the view ``order_feed``."""
+"""SQL restatement (DuckDB dialect) restating the order jobs from the view ``order_feed``."""
 
 _SILVER = """
 typed AS (

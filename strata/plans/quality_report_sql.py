@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rule report over the four checked feeds."""
+"""SQL restatement (DuckDB dialect) for the rule report over the four checked feeds."""
 
 RULE_VIOLATION_COUNTS = r"""
 WITH orders AS (

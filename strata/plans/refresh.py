@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.functions.timezones import DEFAULT_LOCAL_ZONE
 from strata.operators import envelopes as E
 from strata.operators import quality as Q
-from strata.operators.expectations import check, enforce
+from strata.operators.expectations import check, enforce, validated_view
 from strata.plans import absence, customers, order_quality, orders
 from strata.session import run_clock
 from strata.sources.landing import IngestFlow, read_bronze
@@ -130,10 +130,9 @@ def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunRepo
     _write(typed, settings.table("sales_bronze_clean"))
     typed = spark.read.parquet(settings.table("sales_bronze_clean"))
     rules = Q.sales_rules()
-    report.counts.update({f"violations.{k}": v for k, v in
-                          check(typed, [r.expectation() for r in rules]).violations.items()})
-    flagged = Q.flag(typed, rules)
-    _write(flagged, settings.table("sales_silver_flagged"))
+    validated, observation = validated_view(typed, [r.expectation() for r in rules], "sales_dq_validated_source")
+    _write(Q.flag(validated, rules), settings.table("sales_silver_flagged"))
+    report.counts.update({f"violations.{k}": int(v) for k, v in observation.get.items() if k != "rows_checked"})
     flagged = spark.read.parquet(settings.table("sales_silver_flagged"))
     valid = Q.valid_rows(flagged)
     quarantined = Q.quarantined_rows(flagged)

@@ -14,9 +14,6 @@ ORDER_COLUMNS = [
 # The quality-checked order-line feed carries two more columns at the end.
 SALES_COLUMNS = ORDER_COLUMNS + ["order_status", "shipping_cost"]
 
-# Columns that later sales files added; pinned as text so they exist before any file has them.
-SALES_PINNED_DDL = "order_status STRING, shipping_cost STRING"
-
 # Typed order lines: declared column order and types of the silver orders table.
 TYPED_ORDERS = StructType([
     StructField("subsidiary_id", StringType()),

@@ -93,25 +93,35 @@ def read_scd1(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop(BUCKET)
 
 
+#: Below this many input bytes a batch's histories are linked with a plain window per key:
+#: no key can hold more than the whole input, so no task can be overloaded.
+SMALL_BATCH_BYTES = 256 * 1024 * 1024
+
+
 def apply_scd2_batch(spark: SparkSession, batch: DataFrame, touched: list[int], keys: Sequence[str], sequence: str,
-                     is_delete: str, payload: Sequence[str], table: str) -> None:
+                     is_delete: str, payload: Sequence[str], table: str, input_bytes: int | None = None) -> None:
     """Merge one bucketed batch into a type 2 table that also records every applied change.
 
     ``batch`` holds keys, ``sequence``, the boolean ``is_delete``, ``payload`` and
     ``_bucket``.  The touched buckets' recorded changes plus the batch's changes
-    are collapsed and turned into versions; both the changes and the versions
-    are written back, replacing only those buckets, in one job.
+    are collapsed to one change per (key, sequence) and turned into versions;
+    the collapsed changes and the versions are written back, replacing only
+    those buckets, in one job.  Recording collapsed changes keeps the log
+    compact and makes re-applying a batch a no-op.
     """
     change_cols = [*keys, sequence, is_delete, *payload]
     staged = batch.select(*[require_not_null(k, "key") for k in keys], sequence, is_delete, *payload, BUCKET)
     current = _read_buckets(spark, table, touched)
     changes = staged
     if current is not None:
-        recorded = current.filter(F.col(KIND) == "change").select(*change_cols, BUCKET)
-        changes = recorded.unionByName(staged)
-    changes = changes.dropDuplicates([*change_cols])
-    versions = cdc.scd2_versions(changes, [*keys, BUCKET], sequence, is_delete, payload)
-    out = (changes.withColumn(KIND, F.lit("change"))
+        changes = current.filter(F.col(KIND) == "change").select(*change_cols, BUCKET).unionByName(staged)
+    collapsed = cdc.collapse_same_sequence(changes, [*keys, BUCKET], sequence, is_delete, payload)
+    small = input_bytes is not None and input_bytes < SMALL_BATCH_BYTES
+    linked = cdc.with_next_sequence(collapsed, [*keys, BUCKET], sequence, "__END_AT",
+                                    None if small else cdc.DEFAULT_BUCKET_SECONDS)
+    versions = linked.filter(~F.col(is_delete)).select(
+        *keys, BUCKET, *payload, F.col(sequence).alias("__START_AT"), "__END_AT")
+    out = (collapsed.withColumn(KIND, F.lit("change"))
            .unionByName(versions.withColumn(KIND, F.lit("version")), allowMissingColumns=True))
     _write_buckets(out, table)
 
@@ -121,22 +131,50 @@ def read_scd2(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).filter(F.col(KIND) == "version").drop(KIND, BUCKET)
 
 
-def staged_batches(spark: SparkSession, changes: DataFrame, batch_col: str, keys: Sequence[str], work: str,
-                   buckets: int = DEFAULT_BUCKETS):
-    """Stage prepared changes once, by batch label and key bucket, then yield batches in order.
+#: Bytes of input per shuffle partition when sizing a batch's job.
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def _folder_bytes(spark: SparkSession, folders: list[str]) -> int:
+    total = 0
+    for folder in folders:
+        path, fs = _fs(spark, folder)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
 
-    Parsing and validation expressions run once over all input in one job.
-    Each yielded batch is ``(label, frame, touched buckets)``; the frame reads
-    only that batch's folder and the bucket list comes from a file listing, so
-    applying a batch costs a single job.
+
+def _size_session(loop: SparkSession, spark: SparkSession, folders: list[str]) -> int:
+    """Give the batch's job as many shuffle partitions as its input needs (at most the session default)."""
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = _folder_bytes(spark, folders)
+    wanted = -(-size // BYTES_PER_PARTITION)
+    loop.conf.set("spark.sql.shuffle.partitions", str(max(1, min(default, wanted))))
+    return size
+
+
+def staged_batches(spark: SparkSession, changes: DataFrame, batch_col: str, keys: Sequence[str], work: str,
+                   buckets: int = DEFAULT_BUCKETS, table: str | None = None):
+    """Stage prepared changes once by batch label, then yield batches in label order.
+
+    Parsing and validation expressions run once over all input in one job, and
+    one small aggregate lists the key buckets each batch touches (only labels
+    and bucket numbers reach the driver).  Each yielded batch is ``(label,
+    frame, touched buckets)``; the frame reads only that batch's folder, in a
+    child session whose shuffle width is sized to the batch and the touched
+    buckets of ``table``, so applying a batch is one right-sized job.
     """
     staging = f"{work.rstrip('/')}/staged-changes"
     (changes.withColumn("_label", F.col(batch_col).cast("string")).drop(batch_col)
      .withColumn(BUCKET, key_bucket(keys, buckets))
-     .write.mode("overwrite").partitionBy("_label", BUCKET).parquet(staging))
-    path, fs = _fs(spark, staging)
-    labels = sorted(st.getPath().getName()[len("_label="):] for st in fs.listStatus(path)
-                    if st.getPath().getName().startswith("_label="))
-    for label in labels:
+     .write.mode("overwrite").partitionBy("_label").parquet(staging))
+    touched: dict[str, list[int]] = {}
+    for row in spark.read.parquet(staging).select("_label", BUCKET).distinct().collect():
+        touched.setdefault(row["_label"], []).append(row[BUCKET])
+    loop = spark.newSession()
+    for label in sorted(touched):
         folder = f"{staging}/_label={label}"
-        yield label, spark.read.parquet(folder), _bucket_dirs(spark, folder)
+        buckets_hit = sorted(touched[label])
+        existing = [f"{table}/{BUCKET}={b}" for b in buckets_hit] if table else []
+        size = _size_session(loop, spark, [folder, *existing])
+        yield label, loop.read.parquet(folder), buckets_hit, size

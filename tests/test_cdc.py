@@ -63,13 +63,15 @@ def test_type2_is_independent_of_batching_and_order(spark):
     random.Random(7).shuffle(rows)
     df = frame(spark, rows)
     staged = incremental.staged_batches(spark, df, "batch", ["id"], f"{table}-work", buckets=4)
-    for _, batch, touched in staged:
-        incremental.apply_scd2_batch(spark, batch, touched, ["id"], "seq", "is_delete", PAYLOAD, table)
+    for i, (_, batch, touched, size) in enumerate(staged):
+        # Alternate the small-input path and the time-split path; both must agree.
+        incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["id"], "seq", "is_delete", PAYLOAD, table,
+                                     input_bytes=size if i % 2 else None)
     assert as_set(incremental.read_scd2(spark, table)) == EXPECTED
     # Re-applying a committed batch changes nothing.
-    for _, batch, touched in incremental.staged_batches(spark, df.drop("batch").withColumn("b", F.lit(1)), "b",
-                                                        ["id"], f"{table}-again", buckets=4):
-        incremental.apply_scd2_batch(spark, batch, touched, ["id"], "seq", "is_delete", PAYLOAD, table)
+    for _, batch, touched, _ in incremental.staged_batches(spark, df.drop("batch").withColumn("b", F.lit(1)), "b",
+                                                           ["id"], f"{table}-again", buckets=4):
+        incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["id"], "seq", "is_delete", PAYLOAD, table)
     assert as_set(incremental.read_scd2(spark, table)) == EXPECTED
 
 
@@ -77,8 +79,8 @@ def test_type1_late_older_change_never_wins(spark):
     table = fresh_dir(spark, "scd1-batches")
     rows = [("a", ts(300), "new", 1), ("a", ts(100), "old", 2), ("b", ts(50), None, 1), ("b", ts(50), "x", 2)]
     df = spark.createDataFrame(rows, "code string, t timestamp, descr string, batch int")
-    for _, batch, touched in incremental.staged_batches(spark, df, "batch", ["code"], f"{table}-work", buckets=2):
-        incremental.apply_scd1_batch(spark, batch, touched, ["code"], ["t", "descr"], table)
+    for _, batch, touched, _ in incremental.staged_batches(spark, df, "batch", ["code"], f"{table}-work", buckets=2):
+        incremental.apply_scd1_batch(batch.sparkSession, batch, touched, ["code"], ["t", "descr"], table)
     got = {r["code"]: r["descr"] for r in incremental.read_scd1(spark, table).collect()}
     assert got == {"a": "new", "b": "x"}
 

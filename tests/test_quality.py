@@ -76,3 +76,21 @@ def test_unknown_reason_goes_to_manual_investigation(spark):
     df = spark.createDataFrame([("x", "Something else"), ("y", None)], "order_id string, quarantine_reason string")
     got = {r["order_id"]: (r["priority"], r["recommended_action"]) for r in Q.remediation(df).collect()}
     assert got == {"x": ("P3", "Manual investigation required"), "y": ("P3", "Manual investigation required")}
+
+
+def test_expectation_actions(spark):
+    import pytest
+
+    from strata.operators.expectations import DROP, FAIL, WARN, Expectation, ExpectationFailed, enforce, observed
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (None, "c")], "id int, name string")
+    rules = [Expectation("has_name", lambda: F.col("name").isNotNull(), WARN),
+             Expectation("positive", lambda: F.col("id") > 1, DROP)]
+    kept, report = enforce(df, rules)
+    assert report.violations == {"has_name": 1, "positive": 2}
+    assert [r["id"] for r in kept.collect()] == [2]
+    with pytest.raises(ExpectationFailed):
+        enforce(df, [*rules, Expectation("has_id", lambda: F.col("id").isNotNull(), FAIL)])
+    checked, obs = observed(df, rules, "rules_seen")
+    assert checked.count() == 3
+    assert obs.get == {"rows_checked": 3, "has_name": 1, "positive": 2}

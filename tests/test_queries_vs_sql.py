@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Every batch job against its SQL restatement, on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from strata.plans import order_quality, order_quality_sql, orders, orders_sql, q
 CLOCK = dt.datetime(2026, 3, 1, 12, 0, 0)
 TABLES = ["absence_type_raw", "absence_raw", "order_feed", "txn_feed", "event_envelopes", "customer_cdc"]
 
-# (job, reference SQL, run-clock columns left out of the comparison)
+# (job, SQL restatement, run-clock columns left out of the comparison)
 CASES = [
     (absence.absence_type_cleaned, absence_sql.CLEANED_ABSENCE_TYPES, ("dw_load_date", "dw_change_date")),
     (absence.absence_type_scd1, absence_sql.LATEST_ABSENCE_TYPE_PER_CODE, ()),
@@ -83,7 +83,7 @@ def _run(job, spark, tables_dir):
 
 
 @pytest.mark.parametrize("job,sql,clock_cols", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, same_rows, job, sql, clock_cols):
+def test_matches_sql_restatement(spark, sf001, same_rows, job, sql, clock_cols):
     same_rows(_run(job, spark, sf001), sql, sf001, TABLES, drop=clock_cols)
 
 
