@@ -28,14 +28,23 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_SECONDS = 86_400
 
 
-def _nulls_lowest(cols: Sequence[str]) -> list[Column]:
-    """Struct fields that order a tuple of columns with NULL below any value."""
-    out: list[Column] = []
-    for c in cols:
-        out += [F.col(c).isNotNull(), F.col(c)]
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _nulls_lowest_sql(cols: Sequence[str]) -> list[str]:
+    """Struct fields (SQL) that order a tuple of columns with NULL below any value."""
+    out: list[str] = []
+    for i, c in enumerate(cols):
+        out += [f"{_q(c)} IS NOT NULL AS _o{2 * i}", f"{_q(c)} AS _o{2 * i + 1}"]
     return out
 
 
+def _best_of(fields: list[str]) -> Column:
+    """``max(struct(...))`` written as one SQL expression (one call to build, however many fields)."""
+    return F.expr(f"max(struct({', '.join(fields)}))").alias("_best")
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Type 1: the whole row of each key's change with the greatest ``order`` tuple.
 
@@ -44,21 +53,19 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
     key costs one row per partition in the exchange, not all of its changes.
     """
     payload = [c for c in changes.columns if c not in keys]
-    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(_nulls_lowest(order))],
-                          *[F.col(c).alias(c) for c in payload])).alias("_best")
-    return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
+    best = _best_of(_nulls_lowest_sql(order) + [f"{_q(c)} AS {_q(c)}" for c in payload])
+    return changes.groupBy(*keys).agg(best).selectExpr(*[_q(k) for k in keys],
+                                                         *[f"_best.{_q(c)} AS {_q(c)}" for c in payload])
 
 
 def collapse_same_sequence(changes: DataFrame, keys: Sequence[str], sequence: str, is_delete: str,
                            payload: Sequence[str]) -> DataFrame:
     """One change per (key, sequence): a delete wins, else the greatest payload (NULL lowest)."""
-    best = F.max(F.struct(
-        F.col(is_delete).alias("_del"),
-        *[o.alias(f"_o{i}") for i, o in enumerate(_nulls_lowest(payload))],
-        *[F.col(c).alias(c) for c in payload],
-    )).alias("_best")
-    return changes.groupBy(*keys, sequence).agg(best).select(
-        *keys, sequence, F.col("_best._del").alias(is_delete), *[F.col(f"_best.{c}").alias(c) for c in payload])
+    best = _best_of([f"{_q(is_delete)} AS _del", *_nulls_lowest_sql(payload),
+                     *[f"{_q(c)} AS {_q(c)}" for c in payload]])
+    return changes.groupBy(*keys, sequence).agg(best).selectExpr(
+        *[_q(k) for k in keys], _q(sequence), f"_best._del AS {_q(is_delete)}",
+        *[f"_best.{_q(c)} AS {_q(c)}" for c in payload])
 
 
 def with_next_sequence(changes: DataFrame, keys: Sequence[str], sequence: str, next_name: str,
