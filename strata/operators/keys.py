@@ -36,6 +36,9 @@ def dense_keys(df: DataFrame, order: Sequence[Column], name: str, key_type: str
     NULLs last).  The input is materialised once in the session's checkpoint
     folder so that counting, sampling and numbering all read the same rows.
     """
+    from strata.session import shared_root
+
+    shared_root(df.sparkSession)
     base = df.checkpoint(eager=True)
     total = base.count()
     sort_key = _order_struct(order)

@@ -154,7 +154,8 @@ def absence_type_scd1_incremental(spark: SparkSession, tables_dir: str, table: s
     table = table or fresh_dir(spark, "absence-type-scd1")
     raw = read_table(spark, tables_dir, TYPE_TABLE)
     changes = type_changes(raw).withColumn("_week", utc_week_start(utc_instant(raw, "file_mod_time")))
-    timed = changes.filter(F.col("absence_creation_datetime").isNotNull()).select(
+    # Rows with a NULL code stay in so that the batch's key guard sees them and aborts the commit.
+    timed = changes.filter(F.col("absence_creation_datetime").isNotNull() | F.col("absence_code").isNull()).select(
         "absence_code", *CHANGE_ORDER, "_week")
     staged = incremental.staged_batches(spark, timed, "_week", ["absence_code"], f"{table}-work", buckets,
                                           table=table)

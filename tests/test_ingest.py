@@ -137,3 +137,18 @@ def test_landing_inventory_reads_no_content(spark):
         [("one.parquet.redelivered", 10, dt.datetime(2025, 7, 4, 8, 8, 41))]
     plan = landing_inventory(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+def test_cli_starts_a_job_by_name(spark, capsys):
+    from strata.cli import main
+
+    root = fresh_dir(spark, "cli")
+    # Change records below are made up for the test.
+    write(f"{root}/landing/customers/a.json", json.dumps(
+        {"customer_id": 9, "operation": "APPEND", "timestamp": 10, "name": "Z", "email": "z@example.com"}) + "\n")
+    assert main(["customer_history_refresh", "--landing-root", f"{root}/landing", "--output-root", f"{root}/out",
+                 "--clock", "2026-03-01T00:00:00Z"]) == 0
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert summary["job"] == "customer_history_refresh"
+    current = spark.read.parquet(summary["tables"]["current_customers"]).collect()
+    assert [(r["customer_id"], r["updated_at"]) for r in current] == [(9, dt.datetime(2026, 3, 1))]
