@@ -23,7 +23,6 @@ from __future__ import annotations
 import logging
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -7,7 +7,6 @@ import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import functions as F
 
 from strata.plans.refresh import RunSettings, customer_history_refresh
 from strata.session import fresh_dir
