@@ -103,3 +103,25 @@ def test_dense_keys_across_ranges_match_row_number(spark):
     plain = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert sorted(ranged.collect()) == sorted(plain.collect())
     assert sorted(r["k"] for r in ranged.collect()) == list(range(1, 501))
+
+
+def test_type2_batching_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    change = st.tuples(st.integers(1, 4), st.integers(0, 6), st.booleans(), st.sampled_from(["p", "q", None]),
+                       st.integers(1, 3))
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(change, min_size=1, max_size=12))
+    def check(rows):
+        rows = [(k, s * 10, d, None if d else n, b) for k, s, d, n, b in rows]
+        one_pass = as_set(cdc.scd2_versions(frame(spark, rows).drop("batch"), ["id"], "seq", "is_delete", PAYLOAD))
+        table = fresh_dir(spark, "scd2-property")
+        for _, batch, touched, size in incremental.staged_batches(spark, frame(spark, rows), "batch", ["id"],
+                                                                  f"{table}-work", buckets=2):
+            incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["id"], "seq", "is_delete", PAYLOAD,
+                                         table, input_bytes=size)
+        assert as_set(incremental.read_scd2(spark, table)) == one_pass
+
+    check()

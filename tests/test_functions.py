@@ -87,3 +87,18 @@ def test_ratio_rounds_ties_away_from_zero_exactly(spark):
     money = spark.createDataFrame([(1.005,), (2.675,)], "x double").agg(
         numeric.round_money(F.sum(numeric.exact("x")))).first()[0]
     assert money == 3.68
+
+
+def test_invalid_envelope_json_fails_the_run(spark):
+    import pytest
+
+    from strata.operators import envelopes
+
+    # Envelope bodies below are made up for the test.
+    rows = [(b"k1", b'{"event_id": "e1"}', "business_events_marketing", 0, 1),
+            (b"k2", b'{"event_id": ', "business_events_marketing", 0, 2)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint")
+    with pytest.raises(Exception):
+        envelopes.decode(df).collect()
+    ok = envelopes.decode(df.filter(F.col("offset") == 1))
+    assert ok.select(envelopes.field("event_id").alias("id")).first()["id"] == "e1"
