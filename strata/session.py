@@ -34,20 +34,21 @@ def local_session(app: str = "strata", cores: int | str = "*", shuffle_partition
 def run_clock(spark: SparkSession, clock: _dt.datetime | str | None = None) -> Column:
     """The run clock as a TIMESTAMP column.
 
-    An explicit ``clock`` wins, then the session setting ``strata.run.clock``;
-    otherwise the query's own ``current_timestamp()`` is used, which Spark
-    evaluates once per query so every row of a run carries the same value.
+    An explicit ``clock`` wins, then the session setting ``strata.run.clock``
+    (ISO 8601; a time without zone is UTC); otherwise the query's own
+    ``current_timestamp()`` is used, which Spark evaluates once per query so
+    every row of a run carries the same value.
     """
     if clock is None:
         clock = spark.conf.get(CLOCK_CONF, None) or None
     if clock is None:
         return F.current_timestamp()
-    if isinstance(clock, _dt.datetime):
-        if clock.tzinfo is None:
-            clock = clock.replace(tzinfo=_dt.timezone.utc)
-        micros = int(round(clock.timestamp() * 1_000_000))
-        return F.timestamp_micros(F.lit(micros))
-    return F.to_timestamp(F.lit(str(clock)))
+    if not isinstance(clock, _dt.datetime):
+        clock = _dt.datetime.fromisoformat(str(clock).replace("Z", "+00:00"))
+    if clock.tzinfo is None:
+        clock = clock.replace(tzinfo=_dt.timezone.utc)
+    micros = int(round(clock.timestamp() * 1_000_000))
+    return F.timestamp_micros(F.lit(micros))
 
 
 def shared_root(spark: SparkSession) -> str:
