@@ -144,11 +144,19 @@ def _folder_bytes(spark: SparkSession, folders: list[str]) -> int:
 
 
 def _size_session(loop: SparkSession, spark: SparkSession, folders: list[str]) -> int:
-    """Give the batch's job as many shuffle partitions as its input needs (at most the session default)."""
+    """Size the batch's job to its input: shuffle width, and adaptive re-planning only where it can pay off.
+
+    A batch below ``SMALL_BATCH_BYTES`` runs with one or a few shuffle partitions
+    and without adaptive execution, whose per-stage re-planning costs more than
+    it saves on so little data; larger batches keep the parent session's
+    settings (adaptive coalescing and skew handling included).
+    """
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = _folder_bytes(spark, folders)
     wanted = -(-size // BYTES_PER_PARTITION)
     loop.conf.set("spark.sql.shuffle.partitions", str(max(1, min(default, wanted))))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    loop.conf.set("spark.sql.adaptive.enabled", "false" if size < SMALL_BATCH_BYTES else adaptive)
     return size
 
 
