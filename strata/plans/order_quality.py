@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import exact, ratio, round_money
-from strata.functions.typing import to_date_ymd, to_double, to_int_strict, to_utc_timestamp_text
+from strata.functions.casting import to_date_ymd, to_double, to_int_strict, to_utc_timestamp_text
 from strata.operators import quality as Q
 from strata.session import run_clock
 from strata.sources.schemas import TYPED_SALES

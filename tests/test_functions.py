@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.functions import numeric, service_time, text, timezones, typing
+from strata.functions import casting, numeric, service_time, text, timezones
 
 
 def one(spark, expr, schema="x string", value=None):
@@ -54,16 +54,16 @@ def test_epoch_seconds(spark):
 
 def test_strict_typing(spark):
     rows = [("2",), ("-1",), ("2.0",), ("two",), ("",), ("1e1",), (None,), ("99999999999",)]
-    got = [r[0] for r in spark.createDataFrame(rows, "x string").select(typing.to_int_strict("x")).collect()]
+    got = [r[0] for r in spark.createDataFrame(rows, "x string").select(casting.to_int_strict("x")).collect()]
     assert got == [2, -1, None, None, None, None, None, None]
     dates = [("2025-01-31",), ("2025-02-30",), ("03/04/2025",), ("yesterday",), ("20250131",)]
-    got = [r[0] for r in spark.createDataFrame(dates, "x string").select(typing.to_date_ymd("x")).collect()]
+    got = [r[0] for r in spark.createDataFrame(dates, "x string").select(casting.to_date_ymd("x")).collect()]
     assert got == [dt.date(2025, 1, 31), None, None, None, None]
     stamps = [("2021-11-01T03:32:03Z",), ("2021-11-01 03:32:03",), ("2021-11-01",), ("2021-02-30 00:00:00",)]
-    got = [r[0] for r in spark.createDataFrame(stamps, "x string").select(typing.to_utc_timestamp_text("x")).collect()]
+    got = [r[0] for r in spark.createDataFrame(stamps, "x string").select(casting.to_utc_timestamp_text("x")).collect()]
     assert got == [dt.datetime(2021, 11, 1, 3, 32, 3), dt.datetime(2021, 11, 1, 3, 32, 3), None, None]
     money = [("$19.99",), ("12,50",), ("N/A",), ("19.99",)]
-    got = [r[0] for r in spark.createDataFrame(money, "x string").select(typing.to_double("x")).collect()]
+    got = [r[0] for r in spark.createDataFrame(money, "x string").select(casting.to_double("x")).collect()]
     assert got == [None, None, None, 19.99]
 
 
