@@ -27,6 +27,7 @@ from strata.session import run_clock
 from strata.sources.landing import IngestFlow, read_bronze
 from strata.sources.schemas import TYPED_ORDERS
 from strata.streaming import bronze
+from strata.streaming import changes as incremental
 from strata.streaming.publish import publish_stream
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,33 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _batch_folders(spark: SparkSession, table: str) -> list[str]:
+    """``flow/batch-N`` folders of a table written by ingest flows, in arrival order (a listing; no job)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(table)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    out = []
+    for flow in fs.listStatus(jpath):
+        name = flow.getPath().getName()
+        if flow.isDirectory() and not name.startswith(("_", ".")):
+            out += [f"{name}/{b.getPath().getName()}" for b in fs.listStatus(flow.getPath())
+                    if b.isDirectory() and b.getPath().getName().startswith("batch-")]
+    return sorted(out, key=lambda rel: (rel.split("/")[1], rel))
+
+
+def _mark(spark: SparkSession, folder: str) -> None:
+    """Record that a batch has been applied (an empty folder; readers skip ``_`` paths)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
+def _pending(spark: SparkSession, source: str, done: str) -> list[str]:
+    """Batch folders of ``source`` that have no counterpart under ``done`` yet."""
+    finished = set(_batch_folders(spark, done))
+    return [rel for rel in _batch_folders(spark, source) if rel not in finished]
+
+
 def _ingest(spark: SparkSession, flow: IngestFlow, settings: RunSettings, table: str, report: RunReport) -> str:
     path = settings.table(table)
     report.ingested += flow.run(spark, path, settings.checkpoint(table))
@@ -109,11 +137,15 @@ def orders_multi_feed_refresh(spark: SparkSession, settings: RunSettings) -> Run
     for flow in bronze.order_flows(settings.landing_root):
         report.ingested += flow.run(spark, path, settings.checkpoint(f"orders_bronze/{flow.name}"))
     report.tables["orders_bronze"] = path
-    silver, rules = enforce(orders.type_orders(read_bronze(spark, path)), orders.ORDER_RULES)
-    report.counts.update({f"violations.{k}": v for k, v in rules.violations.items()})
-    _write(silver.to(TYPED_ORDERS), settings.table("orders_silver"))
-    report.tables["orders_silver"] = settings.table("orders_silver")
-    stored = spark.read.parquet(settings.table("orders_silver"))
+    silver_path = settings.table("orders_silver")
+    # Silver is built per bronze batch not yet typed: a run reads only what it ingested (or what a failed run left).
+    for rel in _pending(spark, path, silver_path):
+        silver, rules = enforce(orders.type_orders(spark.read.parquet(f"{path}/{rel}")), orders.ORDER_RULES)
+        for k, v in rules.violations.items():
+            report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
+        _write(silver.to(TYPED_ORDERS), f"{silver_path}/{rel}")
+    report.tables["orders_silver"] = silver_path
+    stored = read_bronze(spark, silver_path, TYPED_ORDERS)
     _write(orders.scorecard(stored), settings.table("daily_scorecard"))
     _write(orders.product_summary(stored), settings.table("product_performance"))
     report.tables["daily_scorecard"] = settings.table("daily_scorecard")
@@ -237,20 +269,45 @@ def customer_history_refresh(spark: SparkSession, settings: RunSettings) -> RunR
     """Customer change JSON → bronze → validated changes → type 2 history → current and removed customers."""
     report = RunReport("customer_history_refresh")
     flow = bronze.customer_flow(spark, settings.landing("customers"), settings.clock)
-    raw = read_bronze(spark, _ingest(spark, flow, settings, "customers_bronze_raw", report))
-    kept, rules = enforce(raw, customers.CHANGE_RULES)
-    report.counts.update({f"violations.{k}": v for k, v in rules.violations.items()})
-    clean = kept.withColumn("timestamp_datetime", F.timestamp_seconds("timestamp"))
-    _write(clean, settings.table("customers_bronze_clean"))
-    history = customers.history_from_changes(spark.read.parquet(settings.table("customers_bronze_clean")))
-    _write(history, settings.table("customers_history"))
-    stored = spark.read.parquet(settings.table("customers_history"))
+    raw_path = _ingest(spark, flow, settings, "customers_bronze_raw", report)
+    clean_path, history_path = settings.table("customers_bronze_clean"), settings.table("customers_history")
+    # Validate each new bronze batch (a NULL id fails before anything of it is written) ...
+    for rel in _pending(spark, raw_path, clean_path):
+        kept, rules = enforce(spark.read.parquet(f"{raw_path}/{rel}"), customers.CHANGE_RULES)
+        for k, v in rules.violations.items():
+            report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
+        _write(kept.withColumn("timestamp_datetime", F.timestamp_seconds("timestamp")), f"{clean_path}/{rel}")
+    # ... then merge every clean batch not yet applied into the type 2 history, touching only its key buckets.
+    applied = f"{history_path}/_applied"
+    pending = _pending(spark, clean_path, applied)
+    if pending:
+        frames = [spark.read.parquet(f"{clean_path}/{rel}").withColumn("_order", F.lit(f"{i:09d}"))
+                  for i, rel in enumerate(pending)]
+        changes = frames[0]
+        for frame in frames[1:]:
+            changes = changes.unionByName(frame)
+        changes = changes.filter(F.col("timestamp").isNotNull()).select(
+            "customer_id", F.col("timestamp_datetime").alias("seq"),
+            F.coalesce(customers.is_delete(), F.lit(False)).alias("is_delete"), *customers.PAYLOAD, "_order")
+        staged = incremental.staged_batches(spark, changes, "_order", ["customer_id"], f"{history_path}-work",
+                                            table=f"{history_path}/versions")
+        for label, batch, touched, size in staged:
+            incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["customer_id"], "seq", "is_delete",
+                                         customers.PAYLOAD, f"{history_path}/versions", input_bytes=size)
+        for rel in pending:
+            _mark(spark, f"{applied}/{rel}")
+    report.tables["customers_bronze_clean"] = clean_path
+    history = incremental.read_scd2(spark, f"{history_path}/versions").withColumn(
+        "timestamp_datetime", F.col("__START_AT")).select(*customers.HISTORY_COLUMNS)
+    _write(history, settings.table("customers_history_snapshot"))
+    stored = spark.read.parquet(settings.table("customers_history_snapshot"))
     from strata.operators import cdc
     _write(cdc.open_versions(stored).withColumn("updated_at", run_clock(spark, settings.clock)),
            settings.table("current_customers"))
     _write(cdc.closed_latest_versions(stored, ["customer_id"], ["name", "address", "city", "state", "zip_code"]),
            settings.table("removed_customers"))
-    for name in ("customers_bronze_clean", "customers_history", "current_customers", "removed_customers"):
+    report.tables["customers_history"] = settings.table("customers_history_snapshot")
+    for name in ("current_customers", "removed_customers"):
         report.tables[name] = settings.table(name)
     return report
 

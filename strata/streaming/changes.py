@@ -172,11 +172,12 @@ def staged_batches(spark: SparkSession, changes: DataFrame, batch_col: str, keys
     buckets of ``table``, so applying a batch is one right-sized job.
     """
     staging = f"{work.rstrip('/')}/staged-changes"
-    (changes.withColumn("_label", F.col(batch_col).cast("string")).drop(batch_col)
-     .withColumn(BUCKET, key_bucket(keys, buckets))
-     .write.mode("overwrite").partitionBy("_label").parquet(staging))
+    prepared = (changes.withColumn("_label", F.col(batch_col).cast("string")).drop(batch_col)
+                .withColumn(BUCKET, key_bucket(keys, buckets)))
+    prepared.write.mode("overwrite").partitionBy("_label").parquet(staging)
     touched: dict[str, list[int]] = {}
-    for row in spark.read.parquet(staging).select("_label", BUCKET).distinct().collect():
+    # The schema keeps the label as text (partition discovery would turn '000000001' into 1).
+    for row in spark.read.schema(prepared.schema).parquet(staging).select("_label", BUCKET).distinct().collect():
         touched.setdefault(row["_label"], []).append(row[BUCKET])
     loop = spark.newSession()
     for label in sorted(touched):
