@@ -151,3 +151,25 @@ def test_cli_starts_a_job_by_name(spark, capsys):
     assert summary["job"] == "customer_history_refresh"
     current = spark.read.parquet(summary["tables"]["current_customers"]).collect()
     assert [(r["customer_id"], r["updated_at"]) for r in current] == [(9, dt.datetime(2026, 3, 1))]
+
+
+def test_customer_refresh_applies_only_new_files_and_late_changes(spark):
+    root = fresh_dir(spark, "customers-two-runs")
+    settings = RunSettings(f"{root}/landing", f"{root}/out", clock=dt.datetime(2026, 3, 1))
+    # Change records below are made up for the test.
+    first = [{"customer_id": 1, "operation": "APPEND", "timestamp": 100, "name": "A", "email": "a@example.com"},
+             {"customer_id": 2, "operation": "APPEND", "timestamp": 100, "name": "D", "email": "d@example.com"}]
+    late = [{"customer_id": 1, "operation": "UPDATE", "timestamp": 50, "name": "Old", "email": "o@example.com"},
+            {"customer_id": 2, "operation": "DELETE", "timestamp": 250}]
+    write(f"{root}/landing/customers/first.json", "\n".join(json.dumps(c) for c in first) + "\n")
+    customer_history_refresh(spark, settings)
+    write(f"{root}/landing/customers/late.json", "\n".join(json.dumps(c) for c in late) + "\n")
+    report = customer_history_refresh(spark, settings)
+    assert [b["files"] for b in report.ingested] == [1]
+    history = {(r["customer_id"], r["name"], r["__END_AT"] is None)
+               for r in report.result(spark, "customers_history").collect()}
+    assert history == {(1, "Old", False), (1, "A", True), (2, "D", False)}
+    assert [r["customer_id"] for r in report.result(spark, "current_customers").collect()] == [1]
+    idle = customer_history_refresh(spark, settings)
+    assert idle.ingested == []
+    assert idle.result(spark, "customers_history").count() == 3
