@@ -154,36 +154,51 @@ def orders_multi_feed_refresh(spark: SparkSession, settings: RunSettings) -> Run
 
 
 def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
-    """Order-line CSV → raw and typed bronze → flag, split, repair, queue, reunite → gold reports."""
+    """Order-line CSV → raw and typed bronze → flag, split, repair, queue, reunite → gold reports.
+
+    The row-level layers (typed, flagged, valid, quarantined, repaired, queue,
+    curated) are built only for raw bronze batches not yet processed, each into
+    its own batch folder; the gold reports are rebuilt from the flagged and
+    curated layers.
+    """
     report = RunReport("order_quality_refresh")
     raw_path = _ingest(spark, bronze.sales_flow(settings.landing("store_sales")), settings, "sales_bronze_raw", report)
-    typed = order_quality.type_sales(read_bronze(spark, raw_path), keep=("file_mod_time",))
     clock = run_clock(spark, settings.clock)
-    _write(typed, settings.table("sales_bronze_clean"))
-    typed = spark.read.parquet(settings.table("sales_bronze_clean"))
     rules = Q.sales_rules()
-    validated, observation = validated_view(typed, [r.expectation() for r in rules], "sales_dq_validated_source")
-    _write(Q.flag(validated, rules), settings.table("sales_silver_flagged"))
-    report.counts.update({f"violations.{k}": int(v) for k, v in observation.get.items() if k != "rows_checked"})
-    flagged = spark.read.parquet(settings.table("sales_silver_flagged"))
-    valid = Q.valid_rows(flagged)
-    quarantined = Q.quarantined_rows(flagged)
-    repaired = Q.repair(quarantined, rules).withColumn("repair_applied_at", clock)
-    tables = {
-        "sales_silver_valid": valid,
-        "sales_silver_quarantined": quarantined,
-        "sales_silver_repaired": repaired,
-        "sales_quarantine_remediation_queue": Q.remediation(quarantined, rules).withColumn("detected_at", clock),
-        "sales_silver_curated": Q.curate(flagged, clock, rules),
+    layers = ["sales_bronze_clean", "sales_silver_flagged", "sales_silver_valid", "sales_silver_quarantined",
+              "sales_silver_repaired", "sales_quarantine_remediation_queue", "sales_silver_curated"]
+    for rel in _pending(spark, raw_path, settings.table("sales_silver_curated")):
+        typed = order_quality.type_sales(spark.read.parquet(f"{raw_path}/{rel}"), keep=("file_mod_time",))
+        _write(typed, f"{settings.table('sales_bronze_clean')}/{rel}")
+        typed = spark.read.parquet(f"{settings.table('sales_bronze_clean')}/{rel}")
+        validated, observation = validated_view(typed, [r.expectation() for r in rules], "sales_dq_validated_source")
+        _write(Q.flag(validated, rules), f"{settings.table('sales_silver_flagged')}/{rel}")
+        for k, v in observation.get.items():
+            if k != "rows_checked":
+                report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + int(v)
+        flagged = spark.read.parquet(f"{settings.table('sales_silver_flagged')}/{rel}")
+        quarantined = Q.quarantined_rows(flagged)
+        per_batch = {
+            "sales_silver_valid": Q.valid_rows(flagged),
+            "sales_silver_quarantined": quarantined,
+            "sales_silver_repaired": Q.repair(quarantined, rules).withColumn("repair_applied_at", clock),
+            "sales_quarantine_remediation_queue": Q.remediation(quarantined, rules).withColumn("detected_at", clock),
+            "sales_silver_curated": Q.curate(flagged, clock, rules),
+        }
+        for name, df in per_batch.items():
+            _write(df, f"{settings.table(name)}/{rel}")
+    for name in layers:
+        report.tables[name] = settings.table(name)
+    flagged = read_bronze(spark, settings.table("sales_silver_flagged"))
+    valid = read_bronze(spark, settings.table("sales_silver_valid"))
+    gold = {
         "sales_analytics": order_quality.summarise_sales(valid, clock),
-        "sales_dq_rule_breakdown": _rule_breakdown(quarantined),
+        "sales_dq_rule_breakdown": _rule_breakdown(Q.quarantined_rows(flagged)),
         "sales_dq_monitoring": _monitoring(flagged, clock),
     }
-    for name, df in tables.items():
+    for name, df in gold.items():
         _write(df, settings.table(name))
         report.tables[name] = settings.table(name)
-    report.tables["sales_bronze_clean"] = settings.table("sales_bronze_clean")
-    report.tables["sales_silver_flagged"] = settings.table("sales_silver_flagged")
     return report
 
 
