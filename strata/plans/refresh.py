@@ -3,10 +3,13 @@
 Every job takes the same settings: the landing root (one sub-folder per feed),
 the output root (tables and restart positions live under it), the local time
 zone for audit stamps and an optional fixed run clock.  Bronze is appended
-incrementally (a rerun ingests only new files; an idle rerun writes nothing);
-the derived tables are rebuilt from bronze, which is cheap next to ingestion
-and makes them independent of file arrival order and batching.  The layered
-tables are written as Parquet so any engine can read them.
+incrementally (a rerun ingests only new files; an idle rerun writes nothing).
+Row-level silver layers are built only from bronze batches not yet processed
+(orders, order-line quality, the event fan-out stream, and the customer
+history, which merges new changes into the key buckets they touch); gold
+summaries and the small absence-type dimension are rebuilt whole, which keeps
+them independent of file arrival order and batching.  Every layer is Parquet,
+so any engine can read it.
 """
 
 from __future__ import annotations
