@@ -173,3 +173,32 @@ def test_customer_refresh_applies_only_new_files_and_late_changes(spark):
     idle = customer_history_refresh(spark, settings)
     assert idle.ingested == []
     assert idle.result(spark, "customers_history").count() == 3
+
+
+def test_absence_type_dimension_refresh_known_answer(spark):
+    from strata.plans.refresh import absence_type_dimension_refresh
+
+    root = fresh_dir(spark, "absence-dimension")
+    settings = RunSettings(f"{root}/landing", f"{root}/out", clock=dt.datetime(2026, 5, 1))
+
+    def rec(code, descr, date, clock):
+        return {"abst_identifier": code, "abst_description": descr, "abs_creation_date": date,
+                "abs_creation_time": clock, "abst_contributes_to_obligation": None}
+
+    write(f"{root}/landing/absence_type/batch1.xml", absence_type_doc([
+        rec("ACTP", "first", "2024-04-12", "2000-01-01T14:07:02.1"),
+        rec("ZZTST", "first", "2026-04-10", "2000-01-01T10:00:00.0")]), dt.datetime(2026, 4, 10, 12))
+    absence_type_dimension_refresh(spark, settings)
+    write(f"{root}/landing/absence_type/batch2.xml", absence_type_doc([
+        rec("ACTP", "second", "2026-04-17", "2000-01-01T22:30:00.0"),
+        rec("ZZTST", "second", "2026-04-17", "2000-01-01T23:00:00.0"),
+        rec("ZZTST2", "new", "2026-04-17", "2000-01-02T01:15:00.0")]), dt.datetime(2026, 4, 17, 23, 30))
+    report = absence_type_dimension_refresh(spark, settings)
+    dim = sorted((r["absence_type_key"], r["absence_code"], r["absence_description"])
+                 for r in report.result(spark, "dim_absence").collect())
+    assert dim == [(1, "ACTP", "second"), (2, "ZZTST", "second"), (3, "ZZTST2", "new")]
+    scd1 = {r["absence_code"]: r["absence_creation_datetime"]
+            for r in report.result(spark, "absence_type_scd1").collect()}
+    assert scd1["ZZTST2"] == dt.datetime(2026, 4, 18, 1, 15)
+    stamps = report.result(spark, "absence_type_cleaned").select("dw_load_date").distinct().collect()
+    assert [r[0] for r in stamps] == [dt.datetime(2026, 4, 30, 17)]
