@@ -202,3 +202,42 @@ def test_absence_type_dimension_refresh_known_answer(spark):
     assert scd1["ZZTST2"] == dt.datetime(2026, 4, 18, 1, 15)
     stamps = report.result(spark, "absence_type_cleaned").select("dw_load_date").distinct().collect()
     assert [r[0] for r in stamps] == [dt.datetime(2026, 4, 30, 17)]
+
+
+def test_multiplex_refresh_publishes_each_event_once(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from strata.plans.refresh import business_events_multiplex_refresh
+
+    root = fresh_dir(spark, "multiplex")
+    settings = RunSettings(f"{root}/landing", f"{root}/out")
+
+    # Event payloads below are made up for the test.
+    def envelope_file(name: str, events: list[tuple[str, str, dict | None]], first_offset: int) -> None:
+        rows = {"key": [k.encode() for k, _, _ in events],
+                "value": [None if v is None else json.dumps(v).encode() for _, _, v in events],
+                "topic": [t for _, t, _ in events], "partition": [0] * len(events),
+                "offset": list(range(first_offset, first_offset + len(events)))}
+        table = pa.table(rows, schema=pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                                                 ("partition", pa.int32()), ("offset", pa.int64())]))
+        os.makedirs(f"{root}/landing/business_events", exist_ok=True)
+        pq.write_table(table, f"{root}/landing/business_events/{name}")
+
+    mk = {"timestamp": "2025-07-04T07:34:43Z", "event_type": "impression", "subsidiary_id": "S",
+          "campaign_id": "C1", "channel": "web", "impressions": 200, "clicks": 1, "conversions": 0, "spend_usd": 2.5}
+    lg = {"event_id": "L1", "timestamp": "2025-07-04T23:59:59+00:00", "warehouse_id": "W", "batch_id": "B",
+          "num_packages": 0}
+    envelope_file("a.parquet", [("m1", "business_events_marketing", mk), ("l1", "business_events_logistics", lg),
+                                ("x1", "business_events_hr", None)], 0)
+    business_events_multiplex_refresh(spark, settings)
+    envelope_file("b.parquet.redelivered", [("m1", "business_events_marketing", mk)], 0)
+    report = business_events_multiplex_refresh(spark, settings)
+    gold = report.result(spark, "logistics_gold").collect()
+    assert [(r["event_id"], r["is_valid_shipment"], r["event_date"]) for r in gold] == \
+        [("L1", False, dt.date(2025, 7, 4))]
+    summary = report.result(spark, "marketing_campaign_summary").collect()
+    assert [(r["total_events"], r["total_impressions"], r["ctr_percentage"], r["cost_per_conversion"])
+            for r in summary] == [(2, 400, 0.5, None)]
+    idle = business_events_multiplex_refresh(spark, settings)
+    assert idle.ingested == [] and idle.result(spark, "logistics_gold").count() == 1
