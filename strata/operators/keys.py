@@ -1,12 +1,11 @@
-"""Dense surrogate keys 1..n in a total order, without funnelling rows into one task.
+"""Dense numbers 1..n in a total order, without funnelling rows into one task.
 
 A plain ``row_number()`` over an unpartitioned window sorts every row in a
-single task.  Here the ordered key space is cut into ranges at boundaries taken
-from a sample (as Spark's range partitioner does), each range is numbered by its
-own window, and each range's offset is the running total of the smaller ranges'
-counts: a summary with one row per range, small by construction.  The
-boundaries are literals in the plan, so a recomputed task produces the same
-numbers.
+single task.  Here Spark's range partitioning spreads the ordered rows over
+tasks, each task notes every row's place in its own partition, and a running
+total of the partition sizes (one row per partition) turns places into numbers.
+The placed rows are stored before they are counted, so counting and numbering
+see the same partitions even when an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -16,53 +15,28 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows a single ordered window may number on its own.
-SINGLE_RANGE_ROWS = 1_000_000
-#: Target rows per range when the input is larger.
-ROWS_PER_RANGE = 1_000_000
-_SAMPLES_PER_RANGE = 20
+from strata.session import shared_root
 
+#: ``monotonically_increasing_id`` keeps a row's partition above this bit and its place in the partition below.
+_PLACE_BITS = 33
 
-def _order_struct(order: Sequence[Column]) -> Column:
-    return F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(order)])
 
-
-def dense_keys(df: DataFrame, order: Sequence[Column], name: str, key_type: str = "bigint",
-               single_range_rows: int = SINGLE_RANGE_ROWS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def dense_keys(df: DataFrame, order: Sequence[Column], name: str, key_type: str = "bigint") -> DataFrame:
     """Number rows 1..n by ``order`` (which must be a total order) into column ``name``.
 
     ``order`` columns are ascending and may be any orderable values; callers put
     NULL-handling flags in front (for example ``first_seen IS NULL`` to sort
-    NULLs last).  The input is materialised once in the session's checkpoint
-    folder so that counting, sampling and numbering all read the same rows.
+    NULLs last).  Rows equal in every ``order`` column get consecutive numbers
+    in no particular sequence.  The rows are stored once in the session's
+    checkpoint folder.
     """
-    from strata.session import shared_root
-
     shared_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    total = base.count()
-    sort_key = _order_struct(order)
-    if total <= single_range_rows:
-        ranged = base.withColumn("_range", F.lit(0))
-    else:
-        ranges = -(-total // rows_per_range)
-        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / total)
-        keyed_sample = base.sample(False, fraction, seed=17).select(sort_key.alias("_key"))
-        fields = keyed_sample.schema["_key"].dataType.fields
-        sample = [r[0] for r in keyed_sample.orderBy("_key").collect()]
-        step = len(sample) / ranges
-        bounds = [sample[int(i * step)] for i in range(1, ranges) if int(i * step) < len(sample)]
-        bound_cols = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
-                      for b in bounds]
-        position = F.lit(0)
-        for b in bound_cols:
-            position = position + F.when(sort_key >= b, 1).otherwise(0)
-        ranged = base.withColumn("_range", position)
-    local = Window.partitionBy("_range").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-    keyed = numbered.join(F.broadcast(offsets), "_range")
-    return keyed.withColumn(name, (F.col("_offset") + F.col("_local")).cast(key_type)).drop(
-        "_range", "_local", "_offset")
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+              .withColumn("_part", F.shiftright("_place", _PLACE_BITS)))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    numbered = placed.join(F.broadcast(offsets), "_part").withColumn("_number", F.col("_offset") + place + 1)
+    return numbered.withColumn(name, F.col("_number").cast(key_type)).drop("_part", "_place", "_offset", "_number")

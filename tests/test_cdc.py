@@ -99,12 +99,20 @@ def test_dense_keys_across_ranges_match_row_number(spark):
     rows = [(f"c{i:04d}", None if rng.random() < 0.1 else ts(rng.randint(0, 50))) for i in range(500)]
     df = spark.createDataFrame(rows, "code string, first_seen timestamp")
     order = [F.col("first_seen").isNull(), F.col("first_seen"), F.col("code")]
-    ranged = keys.dense_keys(df, order, "k", single_range_rows=10, rows_per_range=37)
+    ranged = keys.dense_keys(df, order, "k")
     plain = df.withColumn("k", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert sorted(ranged.collect()) == sorted(plain.collect())
     assert sorted(r["k"] for r in ranged.collect()) == list(range(1, 501))
 
 
+def test_dense_keys_over_thousands_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    keyed = keys.dense_keys(session.range(2500).select((F.col("id") * 7 % 2500).alias("v")), [F.col("v")], "k").collect()
+    assert sorted((r["v"], r["k"]) for r in keyed) == [(i, i + 1) for i in range(2500)]
+
+
 def test_type2_batching_property(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
