@@ -19,6 +19,7 @@ from strata.session import shared_root
 
 #: ``monotonically_increasing_id`` keeps a row's partition above this bit and its place in the partition below.
 _PLACE_BITS = 33
+_PLACE, _PART, _BEFORE = "_dense_place", "_dense_part", "_dense_before"
 
 
 def dense_keys(df: DataFrame, order: Sequence[Column], name: str, key_type: str = "bigint") -> DataFrame:
@@ -32,11 +33,12 @@ def dense_keys(df: DataFrame, order: Sequence[Column], name: str, key_type: str
     """
     shared_root(df.sparkSession)
     placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
-              .withColumn("_part", F.shiftright("_place", _PLACE_BITS)))
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(running), F.lit(0)).alias("_offset"))
-    place = F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
-    numbered = placed.join(F.broadcast(offsets), "_part").withColumn("_number", F.col("_offset") + place + 1)
-    return numbered.withColumn(name, F.col("_number").cast(key_type)).drop("_part", "_place", "_offset", "_number")
+              .withColumn(_PLACE, F.monotonically_increasing_id()).checkpoint(eager=True)
+              .withColumn(_PART, F.shiftright(_PLACE, _PLACE_BITS)))
+    sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_dense_size"))
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, F.coalesce(F.sum("_dense_size").over(running), F.lit(0)).alias(_BEFORE))
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    keyed = placed.join(F.broadcast(offsets), _PART).withColumn("_dense_key", F.col(_BEFORE) + place + 1)
+    return keyed.drop(name).withColumn(name, F.col("_dense_key").cast(key_type)).drop(
+        _PART, _PLACE, _BEFORE, "_dense_key")
