@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Counters for word frequencies; words that share one only blur the order of shingles.
 _CELLS = 1 << 17
+#: Parts of the hash range in which each set's shingles are counted, to bound overlaps cheaply.
+_PARTS = 128
 #: Sets that face one other set in a single task.
 _FACING = 256
 
@@ -83,17 +85,19 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _prefixes(ranks: np.ndarray, width: int, percent: int):
-    """Size, identity and first shingles of each document's set."""
+    """Size, identity, first shingles and counts by hash range of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, heads = [], [], []
+            sizes, ids, heads, parts = [], [], [], []
             for codes in _shingle_sets(batch.column(1), ranks, width):
                 sizes.append(len(codes))
                 ids.append(_set_id(codes))
                 heads.append(codes[:len(codes) - -(-percent * len(codes) // 100) + 1].copy())
+                parts.append(np.bincount((codes % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(heads)],
-                ["doc_id", "size", "set_id", "head"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(heads),
+                 _lists(parts).cast(pa.list_(pa.int32()))],
+                ["doc_id", "size", "set_id", "head", "parts"])
     return run
 
 
@@ -149,8 +153,23 @@ def _tree_join(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _promising(pairs: DataFrame, owned: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets could be similar by their sizes and by their counts in each hash range."""
+    known = owned.select("set_id", "size", "parts").dropDuplicates(["set_id"])
+    for side in "ab":
+        pairs = pairs.join(known.toDF(side, f"size_{side}", f"parts_{side}"), side)
+    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
+    like = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    enough = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    return pairs.where(like & enough).select("a", "b")
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; only the sets in ``pairs`` leave the scan of the documents."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = documents.select("text").mapInArrow(
+        _wanted_sets(ranks, width, bit_set(ends, "set_id")), "set_id bigint, codes array<bigint>").dropDuplicates(
+        ["set_id"])
     crowds = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _FACING).alias("tasks"))
     pairs = pairs.join(crowds, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task"))
     members = pairs.join(sets.withColumnRenamed("set_id", "b"), "b").select("a", "b", "codes", "task")
@@ -176,7 +195,8 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
     ranks = _word_ranks(documents)
     with Staging(spark, "near-duplicates") as stage:
         owned = stage.table(documents.mapInArrow(
-            _prefixes(ranks, width, percent), "doc_id bigint, size bigint, set_id bigint, head array<bigint>"), "sets")
+            _prefixes(ranks, width, percent), "doc_id bigint, size bigint, set_id bigint, head array<bigint>, "
+            "parts array<int>"), "sets")
         heads = (owned.where("size > 0").dropDuplicates(["set_id"])
                  .select("set_id", "size", F.explode("head").alias("code")))
         # Exclusive or with the shingle's own bits picks another representative in each meeting place.
@@ -185,12 +205,9 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
             "_least < _most")
         met = stage.table(heads.join(meetings, "code").select(
             "code", "set_id", "size", F.col("_least").bitwiseXOR(F.col("code")).alias("first")), "meetings")
-        pairs = stage.table(met.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-                            .distinct(), "pairs")
-        bits = bit_set(met, "set_id")
-        sets = stage.table(documents.select("text").mapInArrow(
-            _wanted_sets(ranks, width, bits), "set_id bigint, codes array<bigint>").dropDuplicates(["set_id"]), "codes")
-        links = stage.table(_linked(pairs, sets, percent), "links")
+        pairs = stage.table(_promising(met.where("set_id != first").select(
+            F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), owned, percent), "pairs")
+        links = stage.table(_linked(pairs, documents, ranks, width, percent), "links")
         groups = components(links, "a", "b")
 
         placed = met.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
@@ -207,8 +224,8 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
                 .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
                 .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
         tried = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        more = stage.table(more.join(tried, ["a", "b"], "left_anti"), "more-pairs")
-        late = stage.table(_linked(more, sets, percent), "more-links")
+        more = stage.table(_promising(more.join(tried, ["a", "b"], "left_anti"), owned, percent), "more-pairs")
+        late = stage.table(_linked(more, documents, ranks, width, percent), "more-links")
         if not late.isEmpty():
             groups = components(links.unionByName(late), "a", "b")
 

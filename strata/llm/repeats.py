@@ -47,8 +47,8 @@ def _markers(width: int):
                 owner = ids[at:at + len(offsets) - 1].repeat(np.diff(windows.first))
                 new = np.ones(len(least), bool)
                 new[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(least[new].view(np.int64)), pa.array(owner[new], pa.int64())],
-                                                 ["marker", "doc_id"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(least[new].view(np.int64)), pa.array(owner[new], pa.int64())], ["marker", "doc_id"])
     return run
 
 
