@@ -31,7 +31,7 @@ from strata.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Counters for word frequencies; words that share one only blur the order of shingles.
-_CELLS = 1 << 17
+_CELLS = 1 << 22
 #: Parts of the hash range in which each set's shingles are counted, to bound overlaps cheaply.
 _PARTS = 128
 #: Sets that face one other set in a single task.
@@ -51,10 +51,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_ranks(documents: DataFrame) -> np.ndarray:
     """Binary logarithm of each counter over all documents."""
     counts = documents.select("text").mapInArrow(_count_words, "cell bigint, n bigint").groupBy("cell").agg(
-        F.sum("n").alias("n")).toArrow()
-    ranks = np.zeros(_CELLS, np.uint64)
-    ranks[counts.column("cell").to_numpy()] = np.log2(counts.column("n").to_numpy()).astype(np.uint64)
-    return np.minimum(ranks, np.uint64(31))
+        F.least(F.floor(F.log2(F.sum("n"))), F.lit(31)).cast("byte").alias("rank")).where("rank > 0").select(
+        F.col("cell").cast("int"), "rank").toArrow()
+    ranks = np.zeros(_CELLS, np.uint8)
+    ranks[counts.column("cell").to_numpy()] = counts.column("rank").to_numpy()
+    return ranks
 
 
 def _shingle_sets(texts: pa.Array, ranks: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -64,7 +65,7 @@ def _shingle_sets(texts: pa.Array, ranks: np.ndarray, width: int) -> Iterator[np
         rank = ranks[(found.hashes % np.uint64(_CELLS)).astype(np.int64)]
         starts, shingles = wordhash.windows(found, width)
         rarest = np.minimum.reduce([rank[starts + k] for k in range(width)])
-        codes = (rarest << np.uint64(58)) | (shingles.hashes >> np.uint64(6))
+        codes = (rarest.astype(np.uint64) << np.uint64(58)) | (shingles.hashes >> np.uint64(6))
         short = wordhash.whole(found) >> np.uint64(6)
         for i, n in enumerate(np.diff(found.first)):
             if n >= width:
@@ -218,11 +219,9 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         sides = apart.select("code", "group").distinct()
         facing = (sides.withColumnRenamed("group", "group_a").join(sides.withColumnRenamed("group", "group_b"), "code")
                   .where("group_a < group_b"))
-        left, right = (apart.select("code", *[F.col(c).alias(f"{c}_{x}") for c in ("group", "set_id", "size")])
-                       for x in "ab")
-        more = (facing.join(left, ["code", "group_a"]).join(right, ["code", "group_b"])
-                .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-                .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
+        members = apart.select("group", "set_id").distinct()
+        more = (facing.select("group_a", "group_b").distinct().join(members.toDF("group_a", "a"), "group_a")
+                .join(members.toDF("group_b", "b"), "group_b").select("a", "b"))
         tried = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         more = stage.table(_promising(more.join(tried, ["a", "b"], "left_anti"), owned, percent), "more-pairs")
         late = stage.table(_linked(more, documents, ranks, width, percent), "more-links")
