@@ -8,7 +8,7 @@ where it leaves its predecessor, and a branch is left as soon as the shingles
 that remain cannot bring the overlap to what is needed.
 
 The result is groups, not pairs, so not every pair must be compared.  In each
-meeting place one set stands for the others at first.  Then only sets that are
+meeting place two sets stand for the others at first.  Then only sets that are
 still in different groups and meet somewhere are compared with each other, all
 of them, which leaves no link between two groups.
 """
@@ -200,14 +200,16 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
             "parts array<int>"), "sets")
         heads = (owned.where("size > 0").dropDuplicates(["set_id"])
                  .select("set_id", "size", F.explode("head").alias("code")))
-        # Exclusive or with the shingle's own bits picks another representative in each meeting place.
+        # Exclusive or with the shingle's own bits picks other representatives in each meeting place.
         mixed = F.col("set_id").bitwiseXOR(F.col("code"))
         meetings = heads.groupBy("code").agg(F.min(mixed).alias("_least"), F.max(mixed).alias("_most")).where(
             "_least < _most")
         met = stage.table(heads.join(meetings, "code").select(
-            "code", "set_id", "size", F.col("_least").bitwiseXOR(F.col("code")).alias("first")), "meetings")
-        pairs = stage.table(_promising(met.where("set_id != first").select(
-            F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), owned, percent), "pairs")
+            "code", "set_id", "size", F.array(
+                F.col("_least").bitwiseXOR(F.col("code")), F.col("_most").bitwiseXOR(F.col("code"))).alias("hosts")),
+            "meetings")
+        pairs = stage.table(_promising(met.select(
+            F.explode("hosts").alias("a"), F.col("set_id").alias("b")).where("a != b").distinct(), owned, percent), "pairs")
         links = stage.table(_linked(pairs, documents, ranks, width, percent), "links")
         groups = components(links, "a", "b")
 
