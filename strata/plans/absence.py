@@ -143,23 +143,20 @@ def local_time_stamps(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_
                            "rows")
 
 
-def absence_type_scd1_incremental(spark: SparkSession, tables_dir: str, table: str | None = None,
-                                  buckets: int = incremental.DEFAULT_BUCKETS) -> DataFrame:
+def absence_type_scd1_incremental(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
     """Apply absence-type changes to a type 1 table in weekly arrival batches.
 
     Batches are the weeks (Monday start, UTC) of the files' modification times,
     applied oldest first, one commit each; older changes that arrive late never
     overwrite newer ones, so the final table equals the one-pass result.
     """
-    table = table or fresh_dir(spark, "absence-type-scd1")
+    log = log or fresh_dir(spark, "absence-type-changes")
     raw = read_table(spark, tables_dir, TYPE_TABLE)
     changes = type_changes(raw).withColumn("_week", utc_week_start(utc_instant(raw, "file_mod_time")))
-    # Rows with a NULL code stay in so that the batch's key guard sees them and aborts the commit.
+    # Rows with a NULL code stay in so that the log refuses their batch.
     timed = changes.filter(F.col("absence_creation_datetime").isNotNull() | F.col("absence_code").isNull()).select(
         "absence_code", *CHANGE_ORDER, "_week")
-    staged = incremental.staged_batches(spark, timed, "_week", ["absence_code"], f"{table}-work", buckets,
-                                          table=table)
-    for _, batch, touched, _ in staged:
-        incremental.apply_scd1_batch(batch.sparkSession, batch, touched, ["absence_code"], CHANGE_ORDER, table)
-    return incremental.read_scd1(spark, table).select(
+    incremental.log_batches(spark, timed, "_week", ["absence_code"], log)
+    committed = incremental.logged_changes(spark, log, timed.drop("_week").schema)
+    return cdc.latest_per_key(committed, ["absence_code"], CHANGE_ORDER).select(
         "absence_code", "absence_description", "absence_creation_datetime")

@@ -120,27 +120,26 @@ def customers_as_of(spark: SparkSession, tables_dir: str,
     return cdc.as_of(customer_history(spark, tables_dir), F.timestamp_micros(F.lit(micros)))
 
 
-def customer_scd2_incremental(spark: SparkSession, tables_dir: str, table: str | None = None,
-                              buckets: int = incremental.DEFAULT_BUCKETS) -> DataFrame:
+def customer_scd2_incremental(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
     """Apply customer changes to the type 2 history in daily arrival batches (UTC day of landing).
 
-    Each batch is validated inside its own job (a NULL id aborts it before the
-    commit; missing operations and bad e-mails are dropped) and merged into the
-    touched key buckets only.  Late changes give the same history as one pass.
+    Each batch is one commit to an append-only change log, deletes included,
+    and the history is derived from the committed changes.  So late changes
+    give the same history as one pass, and a NULL id stops its batch and all
+    later ones; missing operations and bad e-mails are dropped.
     """
-    table = table or fresh_dir(spark, "customer-scd2")
+    log = log or fresh_dir(spark, "customer-changes")
     raw = read_table(spark, tables_dir, CDC_TABLE)
-    # Rows with a NULL id stay in so that the batch's key guard sees them and aborts the commit.
+    # Rows with a NULL id stay in so that the log refuses their batch.
     kept = raw.filter((F.col("operation").isNotNull() & email_ok() & F.col("timestamp").isNotNull())
                       | F.col("customer_id").isNull())
     changes = kept.select(
         "customer_id", epoch_seconds_to_timestamp("timestamp").alias("seq"),
         F.coalesce(is_delete(), F.lit(False)).alias("is_delete"), *PAYLOAD,
         utc_date(utc_instant(raw, "file_mod_time")).alias("_day"))
-    staged = incremental.staged_batches(spark, changes, "_day", ["customer_id"], f"{table}-work", buckets,
-                                          table=table)
-    for _, batch, touched, size in staged:
-        incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["customer_id"], "seq", "is_delete",
-                                     PAYLOAD, table, input_bytes=size)
-    history = incremental.read_scd2(spark, table)
+    incremental.log_batches(spark, changes, "_day", ["customer_id"], log)
+    committed = incremental.logged_changes(spark, log, changes.drop("_day").schema)
+    collapsed = cdc.collapse_same_sequence(committed, ["customer_id"], "seq", "is_delete", PAYLOAD)
+    linked = cdc.with_next_sequence(collapsed, ["customer_id"], "seq", "__END_AT", cdc.DEFAULT_BUCKET_SECONDS)
+    history = linked.filter(~F.col("is_delete")).withColumnRenamed("seq", "__START_AT")
     return history.withColumn("timestamp_datetime", F.col("__START_AT")).select(*HISTORY_COLUMNS)

@@ -13,12 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact, ratio, round_money
+from strata.functions.numeric import SKETCH_BITS, exact, ratio, round_money
 from strata.functions.casting import to_date_ymd, to_double, to_int_strict, to_utc_timestamp_text
 from strata.operators import quality as Q
 from strata.session import run_clock
 from strata.sources.schemas import TYPED_SALES
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_path
 
 RAW_SALES_TABLE = "txn_feed"
 
@@ -127,16 +127,16 @@ def curated_sales_analytics(spark: SparkSession, tables_dir: str, clock: _dt.dat
     return summarise_sales(curated_sales(spark, tables_dir, clock), run_clock(spark, clock))
 
 
-def sales_analytics_approx(spark: SparkSession, tables_dir: str, relative_error: float = 0.01) -> DataFrame:
+def sales_analytics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct orders and customers per region, country and category.
 
     HyperLogLog++ sketches merge partially on every partition, so the shuffle
     carries one small sketch per group and partition instead of every distinct
-    id; the standard error is ``relative_error``.
+    id; the standard error is about 0.8 %.
     """
     return valid_sales(spark, tables_dir).groupBy("region", "country", "category").agg(
-        F.approx_count_distinct("order_id", relative_error).cast("double").alias("orders_approx"),
-        F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", SKETCH_BITS)).cast("double").alias("orders_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)).cast("double").alias("customers_approx"),
     )
 
 
@@ -221,8 +221,12 @@ def replay_from_bronze(spark: SparkSession, tables_dir: str, output: str | None
 
     output = output or fresh_dir(spark, "sales-flagged-replay")
     schema = read_table(spark, tables_dir, RAW_SALES_TABLE).schema
-    raw = (spark.readStream.schema(schema).option("pathGlobFilter", f"{RAW_SALES_TABLE}.parquet")
-           .option("maxFileAge", "36500d").parquet(tables_dir))
+    stored = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, RAW_SALES_TABLE))
+    stream = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if stored.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(stored).isDirectory():
+        raw = stream.parquet(str(stored))
+    else:  # a stream reads folders only: take the one file from the folder that holds it
+        raw = stream.option("pathGlobFilter", f"{RAW_SALES_TABLE}.parquet").parquet(tables_dir)
     flagged = replay_flags(spark, raw)
     query = (flagged.writeStream.format("parquet").option("path", f"{output}/table")
              .option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start())

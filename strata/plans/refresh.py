@@ -69,7 +69,10 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def _batch_folders(spark: SparkSession, table: str) -> list[str]:
-    """``flow/batch-N`` folders of a table written by ingest flows, in arrival order (a listing; no job)."""
+    """Complete ``flow/batch-N`` folders of a table, in arrival order (a listing; no job).
+
+    Spark creates ``_SUCCESS`` last, so a folder that a failed write left behind does not count.
+    """
     jpath = spark._jvm.org.apache.hadoop.fs.Path(table)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
@@ -79,14 +82,15 @@ def _batch_folders(spark: SparkSession, table: str) -> list[str]:
         name = flow.getPath().getName()
         if flow.isDirectory() and not name.startswith(("_", ".")):
             out += [f"{name}/{b.getPath().getName()}" for b in fs.listStatus(flow.getPath())
-                    if b.isDirectory() and b.getPath().getName().startswith("batch-")]
+                    if b.isDirectory() and b.getPath().getName().startswith("batch-")
+                    and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(b.getPath(), "_SUCCESS"))]
     return sorted(out, key=lambda rel: (rel.split("/")[1], rel))
 
 
 def _mark(spark: SparkSession, folder: str) -> None:
-    """Record that a batch has been applied (an empty folder; readers skip ``_`` paths)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(jpath)
+    """Record that a batch has been applied (a folder with only the marker of a complete write)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True).close()
 
 
 def _pending(spark: SparkSession, source: str, done: str) -> list[str]:
@@ -142,8 +146,10 @@ def orders_multi_feed_refresh(spark: SparkSession, settings: RunSettings) -> Run
     report.tables["orders_bronze"] = path
     silver_path = settings.table("orders_silver")
     # Silver is built per bronze batch not yet typed: a run reads only what it ingested (or what a failed run left).
-    for rel in _pending(spark, path, silver_path):
-        silver, rules = enforce(orders.type_orders(spark.read.parquet(f"{path}/{rel}")), orders.ORDER_RULES)
+    # All of them are checked before any is written.
+    checked = [(rel, *enforce(orders.type_orders(spark.read.parquet(f"{path}/{rel}")), orders.ORDER_RULES))
+               for rel in _pending(spark, path, silver_path)]
+    for rel, silver, rules in checked:
         for k, v in rules.violations.items():
             report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
         _write(silver.to(TYPED_ORDERS), f"{silver_path}/{rel}")

@@ -21,6 +21,7 @@ table and reads NULL for older rows.
 
 from __future__ import annotations
 
+import csv
 import logging
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
@@ -126,10 +127,10 @@ def csv_reader(columns: Sequence[str], name_column: str = "source_file", with_mo
     def read(spark: SparkSession, paths: list[str]) -> DataFrame:
         parts = []
         for header, group in csv_header_groups(spark, paths).items():
-            names = [h.strip().strip('"') for h in header.split(",")]
+            names = [h.strip() for h in next(csv.reader([header], skipinitialspace=True))]
             schema = StructType([StructField(f"_h{i}", StringType()) for i in range(len(names))])
             raw = (spark.read.option("header", "true").option("enforceSchema", "true").option("multiLine", "true")
-                   .option("mode", "PERMISSIVE").schema(schema).csv(group))
+                   .option("escape", '"').option("mode", "PERMISSIVE").schema(schema).csv(group))
             by_name = {n: F.col(f"_h{i}") for i, n in enumerate(names)}
             cols = [by_name.get(c, F.lit(None).cast("string")).alias(c) for c in columns]
             if rescue_column:

@@ -21,6 +21,7 @@ batches and of the order in which they arrive.
 from __future__ import annotations
 
 import logging
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -186,3 +187,44 @@ def staged_batches(spark: SparkSession, changes: DataFrame, batch_col: str, keys
         existing = [f"{table}/{BUCKET}={b}" for b in buckets_hit] if table else []
         size = _size_session(loop, spark, [folder, *existing])
         yield label, loop.read.parquet(folder), buckets_hit, size
+
+
+_LABEL = "_label"
+
+
+def _commits(spark: SparkSession, log: str) -> dict[str, str]:
+    """Committed batches of a change log: label and the folder of its changes."""
+    path, fs = _fs(spark, f"{log}/commits")
+    names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+    return {label: f"{log}/changes/{run}/{_LABEL}={label}" for run, label in (n.split("~", 1) for n in sorted(names))}
+
+
+def log_batches(spark: SparkSession, changes: DataFrame, batch_col: str, keys: Sequence[str], log: str) -> None:
+    """Append changes to a log, one commit per batch, in the order of their labels.
+
+    All changes are written in one job, parted by label; a batch counts only
+    once its commit marker exists, an empty file created last.  A batch with a
+    NULL key raises and leaves itself and all later batches uncommitted.
+    Batches that an earlier run committed are left as they are, so a run that
+    was stopped can be repeated.
+    """
+    run = uuid.uuid4().hex[:12]
+    folder = f"{log}/changes/{run}"
+    labelled = changes.withColumn(_LABEL, F.coalesce(F.col(batch_col).cast("string"), F.lit("undated"))).drop(batch_col)
+    labelled.write.partitionBy(_LABEL).parquet(folder)
+    broken = F.max(F.greatest(*[F.col(k).isNull().cast("int") for k in keys], F.lit(0))).alias("broken")
+    stored = spark.read.schema(labelled.schema).parquet(folder)
+    done = _commits(spark, log)
+    for row in sorted(stored.groupBy(_LABEL).agg(broken).collect(), key=lambda r: r[_LABEL]):
+        if row[_LABEL] in done:
+            continue
+        if row["broken"]:
+            raise ValueError(f"expectation failed (key): a change of batch {row[_LABEL]} has a NULL key")
+        path, fs = _fs(spark, f"{log}/commits/{run}~{row[_LABEL]}")
+        fs.create(path, False).close()
+
+
+def logged_changes(spark: SparkSession, log: str, schema) -> DataFrame:
+    """All committed changes of a log, with the columns of ``schema``."""
+    folders = list(_commits(spark, log).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
