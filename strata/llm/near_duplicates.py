@@ -8,14 +8,16 @@ where it leaves its predecessor, and a branch is left as soon as the shingles
 that remain cannot bring the overlap to what is needed.
 
 The result is groups, not pairs, so not every pair must be compared.  In each
-meeting place two sets stand for the others at first.  Then only sets that are
-still in different groups and meet somewhere are compared with each other, all
-of them, which leaves no link between two groups.
+meeting place two sets stand for the others at first.  Then all sets that still
+meet one of another group are compared, which leaves no link between two
+groups: block by block inside tasks by their counts, and only pairs that could
+be similar by these as whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ _CELLS = 1 << 22
 _PARTS = 128
 #: Sets that face one other set in a single task.
 _FACING = 256
+#: Sets of one meeting place in a block; a task compares at most two blocks.
+_BLOCK = 512
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +169,53 @@ def _promising(pairs: DataFrame, owned: DataFrame, percent: int) -> DataFrame:
     return pairs.where(like & enough).select("a", "b")
 
 
+def _cross_pairs(percent: int):
+    """Rows come by meeting place and blocks: pairs of different groups whose sets could be similar by their counts."""
+    def pairs(cells, groups, ids, sizes, parts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ends = np.append(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1, len(cells))
+        for i, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0))):
+            rest = slice(i + 1, end)
+            least, both = np.minimum(sizes[i], sizes[rest]), sizes[i] + sizes[rest]
+            near = (groups[rest] != groups[i]) & (least * 100 >= (both - least) * percent)
+            if near.any():
+                most = np.minimum(parts[i], parts[rest][near]).sum(axis=1)
+                other = ids[rest][near][most * (100 + percent) >= both[near] * percent]
+                yield np.minimum(ids[i], other), np.maximum(ids[i], other)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None  # the last task's rows, which may go on in the next batch
+        for batch in chain(batches, [None]):
+            ready = waiting
+            if batch is not None:
+                if not batch.num_rows:
+                    continue
+                code, low, high, *columns = batch.columns
+                rows = [np.stack([c.to_numpy() for c in (code, low, high)], axis=1),
+                        *[c.to_numpy() for c in columns[:3]], columns[3].flatten().to_numpy().reshape(-1, _PARTS)]
+                rows = rows if waiting is None else [np.concatenate(both) for both in zip(waiting, rows)]
+                whole = int(np.argmax((rows[0] == rows[0][-1]).all(axis=1)))
+                ready, waiting = [c[:whole] for c in rows], [c[whole:] for c in rows]
+            found = list(pairs(*ready)) if ready is not None and len(ready[0]) else []
+            a, b = (np.concatenate(side) if found else np.zeros(0, np.int64) for side in (zip(*found) if found else "ab"))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    return run
+
+
+def _pairs_across(apart: DataFrame, owned: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that meet at a shingle in different groups and could be similar."""
+    known = owned.select("set_id", "parts").dropDuplicates(["set_id"])
+    crowds = apart.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("set_id"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
+                      lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    rows = (apart.join(crowds, "code").withColumn("block", block).join(known, "set_id")
+            .withColumn("other", F.explode(others))
+            .select("code", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "group", "set_id", "size", "parts"))
+    return rows.repartition("code", "low", "high").sortWithinPartitions("code", "low", "high").mapInArrow(
+        _cross_pairs(percent), "a bigint, b bigint").distinct()
+
+
 def _linked(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough; only the sets in ``pairs`` leave the scan of the documents."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -218,14 +269,8 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         mixed_codes = placed.groupBy("code").agg(F.min("group").alias("_a"), F.max("group").alias("_b")).where(
             "_a < _b").select("code")
         apart = stage.table(placed.join(mixed_codes, "code"), "apart")
-        sides = apart.select("code", "group").distinct()
-        facing = (sides.withColumnRenamed("group", "group_a").join(sides.withColumnRenamed("group", "group_b"), "code")
-                  .where("group_a < group_b"))
-        members = apart.select("group", "set_id").distinct()
-        more = (facing.select("group_a", "group_b").distinct().join(members.toDF("group_a", "a"), "group_a")
-                .join(members.toDF("group_b", "b"), "group_b").select("a", "b"))
         tried = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        more = stage.table(_promising(more.join(tried, ["a", "b"], "left_anti"), owned, percent), "more-pairs")
+        more = stage.table(_pairs_across(apart, owned, percent).join(tried, ["a", "b"], "left_anti"), "more-pairs")
         late = stage.table(_linked(more, documents, ranks, width, percent), "more-links")
         if not late.isEmpty():
             groups = components(links.unionByName(late), "a", "b")

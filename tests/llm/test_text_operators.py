@@ -129,8 +129,10 @@ def near_copies(rng):
     return texts
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    texts = near_copies(random.Random(11))
+@pytest.mark.parametrize("seed, block", [(11, 512), (12, 2)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, seed, block):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", block)
+    texts = near_copies(random.Random(seed))
     sets = []
     for t in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
