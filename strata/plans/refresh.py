@@ -5,10 +5,10 @@ the output root (tables and restart positions live under it), the local time
 zone for audit stamps and an optional fixed run clock.  Bronze is appended
 incrementally (a rerun ingests only new files; an idle rerun writes nothing).
 Row-level silver layers are built only from bronze batches not yet processed
-(orders, order-line quality, the event fan-out stream, and the customer
-history, which merges new changes into the key buckets they touch); gold
-summaries and the small absence-type dimension are rebuilt whole, which keeps
-them independent of file arrival order and batching.  Every layer is Parquet,
+(absence types, orders, order-line quality, customer changes and the event
+fan-out stream); the customer history, gold summaries and the small
+absence-type dimension are rebuilt whole, which keeps them independent of file
+arrival order and batching.  Every layer is Parquet,
 so any engine can read it.
 """
 
@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.timezones import DEFAULT_LOCAL_ZONE
+from strata.operators import cdc
 from strata.operators import envelopes as E
 from strata.operators import quality as Q
 from strata.operators.expectations import check, enforce, validated_view
 from strata.plans import absence, customers, order_quality, orders
 from strata.session import run_clock
 from strata.sources.landing import IngestFlow, read_bronze
-from strata.sources.schemas import TYPED_ORDERS
+from strata.sources.schemas import FLAGGED_SALES, TYPED_ORDERS
 from strata.streaming import bronze
-from strata.streaming import changes as incremental
 from strata.streaming.publish import publish_stream
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ class RunReport:
     counts: dict[str, int] = field(default_factory=dict)
 
     def result(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.tables[name])
+        return read_bronze(spark, self.tables[name])
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -87,12 +87,6 @@ def _batch_folders(spark: SparkSession, table: str) -> list[str]:
     return sorted(out, key=lambda rel: (rel.split("/")[1], rel))
 
 
-def _mark(spark: SparkSession, folder: str) -> None:
-    """Record that a batch has been applied (a folder with only the marker of a complete write)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True).close()
-
-
 def _pending(spark: SparkSession, source: str, done: str) -> list[str]:
     """Batch folders of ``source`` that have no counterpart under ``done`` yet."""
     finished = set(_batch_folders(spark, done))
@@ -111,14 +105,18 @@ def absence_type_dimension_refresh(spark: SparkSession, settings: RunSettings) -
     report = RunReport("absence_type_dimension_refresh")
     flow = bronze.absence_type_flow(spark, settings.landing("absence_type"), settings.clock, settings.zone,
                                     with_mod_time=True)
-    raw = read_bronze(spark, _ingest(spark, flow, settings, "absence_type_raw", report))
-    changes = absence.type_changes(raw)
-    rules = check(changes, absence.TYPE_RULES)
-    report.counts.update({f"violations.{k}": v for k, v in rules.violations.items()})
-    cleaned = absence.audit_stamps(changes, spark, settings.clock, settings.zone)
-    _write(cleaned, settings.table("absence_type_cleaned"))
-    report.tables["absence_type_cleaned"] = settings.table("absence_type_cleaned")
-    stored = spark.read.parquet(settings.table("absence_type_cleaned"))
+    raw_path = _ingest(spark, flow, settings, "absence_type_raw", report)
+    cleaned_path = settings.table("absence_type_cleaned")
+    # Only new bronze batches are cleaned, so a row keeps the stamps of the run that loaded it.
+    new = {rel: absence.type_changes(spark.read.parquet(f"{raw_path}/{rel}"))
+           for rel in _pending(spark, raw_path, cleaned_path)}
+    for changes in new.values():
+        for k, v in check(changes, absence.TYPE_RULES).violations.items():
+            report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
+    for rel, changes in new.items():
+        _write(absence.audit_stamps(changes, spark, settings.clock, settings.zone), f"{cleaned_path}/{rel}")
+    report.tables["absence_type_cleaned"] = cleaned_path
+    stored = read_bronze(spark, cleaned_path)
     report.counts["changes_without_time"] = stored.filter(F.col("absence_creation_datetime").isNull()).count()
     scd1 = absence.scd1_from_changes(stored)
     _write(scd1, settings.table("absence_type_scd1"))
@@ -181,7 +179,7 @@ def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunRepo
         _write(typed, f"{settings.table('sales_bronze_clean')}/{rel}")
         typed = spark.read.parquet(f"{settings.table('sales_bronze_clean')}/{rel}")
         validated, observation = validated_view(typed, [r.expectation() for r in rules], "sales_dq_validated_source")
-        _write(Q.flag(validated, rules), f"{settings.table('sales_silver_flagged')}/{rel}")
+        _write(Q.flag(validated, rules).to(FLAGGED_SALES), f"{settings.table('sales_silver_flagged')}/{rel}")
         for k, v in observation.get.items():
             if k != "rows_checked":
                 report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + int(v)
@@ -292,40 +290,22 @@ def business_events_multiplex_refresh(spark: SparkSession, settings: RunSettings
 def customer_history_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Customer change JSON → bronze → validated changes → type 2 history → current and removed customers."""
     report = RunReport("customer_history_refresh")
-    flow = bronze.customer_flow(spark, settings.landing("customers"), settings.clock)
+    flow = bronze.customer_flow(spark, settings.landing("customers"), settings.clock,
+                                schema_path=settings.checkpoint("customers_schema"))
     raw_path = _ingest(spark, flow, settings, "customers_bronze_raw", report)
-    clean_path, history_path = settings.table("customers_bronze_clean"), settings.table("customers_history")
+    clean_path = settings.table("customers_bronze_clean")
     # Validate each new bronze batch (a NULL id fails before anything of it is written) ...
     for rel in _pending(spark, raw_path, clean_path):
         kept, rules = enforce(spark.read.parquet(f"{raw_path}/{rel}"), customers.CHANGE_RULES)
         for k, v in rules.violations.items():
             report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
         _write(kept.withColumn("timestamp_datetime", F.timestamp_seconds("timestamp")), f"{clean_path}/{rel}")
-    # ... then merge every clean batch not yet applied into the type 2 history, touching only its key buckets.
-    applied = f"{history_path}/_applied"
-    pending = _pending(spark, clean_path, applied)
-    if pending:
-        frames = [spark.read.parquet(f"{clean_path}/{rel}").withColumn("_order", F.lit(f"{i:09d}"))
-                  for i, rel in enumerate(pending)]
-        changes = frames[0]
-        for frame in frames[1:]:
-            changes = changes.unionByName(frame)
-        changes = changes.filter(F.col("timestamp").isNotNull()).select(
-            "customer_id", F.col("timestamp_datetime").alias("seq"),
-            F.coalesce(customers.is_delete(), F.lit(False)).alias("is_delete"), *customers.PAYLOAD, "_order")
-        staged = incremental.staged_batches(spark, changes, "_order", ["customer_id"], f"{history_path}-work",
-                                            table=f"{history_path}/versions")
-        for label, batch, touched, size in staged:
-            incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["customer_id"], "seq", "is_delete",
-                                         customers.PAYLOAD, f"{history_path}/versions", input_bytes=size)
-        for rel in pending:
-            _mark(spark, f"{applied}/{rel}")
+    # ... then derive the type 2 history from all clean changes, whatever order they came in.
     report.tables["customers_bronze_clean"] = clean_path
-    history = incremental.read_scd2(spark, f"{history_path}/versions").withColumn(
-        "timestamp_datetime", F.col("__START_AT")).select(*customers.HISTORY_COLUMNS)
-    _write(history, settings.table("customers_history_snapshot"))
+    changes = read_bronze(spark, clean_path)
+    report.counts["changes_without_time"] = changes.filter(F.col("timestamp").isNull()).count()
+    _write(customers.history_from_changes(changes), settings.table("customers_history_snapshot"))
     stored = spark.read.parquet(settings.table("customers_history_snapshot"))
-    from strata.operators import cdc
     _write(cdc.open_versions(stored).withColumn("updated_at", run_clock(spark, settings.clock)),
            settings.table("current_customers"))
     _write(cdc.closed_latest_versions(stored, ["customer_id"], ["name", "address", "city", "state", "zip_code"]),

@@ -40,6 +40,9 @@ MAX_FILES_PER_BATCH = 10_000
 #: history or a late file would be skipped as too old.
 KEEP_FILES_SEEN_FOR = "36500d"
 
+#: Column for values that do not fit the schema of their table.
+RESCUED = "_rescued_data"
+
 _LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 Reader = Callable[[SparkSession, list[str]], DataFrame]
@@ -150,7 +153,7 @@ def csv_reader(columns: Sequence[str], name_column: str = "source_file", with_mo
 def json_reader(schema: StructType, name_column: str = "source_file", with_mod_time: bool = False) -> Reader:
     """Read JSON-lines files with a fixed schema (discovered beforehand), plus lineage."""
     def read(spark: SparkSession, paths: list[str]) -> DataFrame:
-        df = spark.read.schema(schema).json(paths)
+        df = spark.read.schema(schema).option("columnNameOfCorruptRecord", RESCUED).json(paths)
         return df.select(*[F.col(f.name) for f in schema.fields], *_lineage(name_column, with_mod_time))
     return read
 

@@ -1,49 +1,20 @@
-"""Apply change batches incrementally to keyed tables (type 1 and type 2).
+"""Append-only log of committed change batches, from which keyed tables are derived.
 
-The target table is partitioned into key-hash buckets.  Applying a batch reads
-only the buckets the batch touches (a semi-join on the bucket column, which
-Spark turns into partition pruning), recomputes them with the batch operator of
-:mod:`strata.operators.cdc`, and replaces exactly those partitions with a
-dynamic partition overwrite.  Each batch is one Spark job and one commit:
-
-* a failing row (for example a NULL key) raises inside the job, so the commit
-  never happens and the table keeps its previous state;
-* re-applying a committed batch changes nothing, because the merge is an
-  idempotent maximum (type 1) or a set union of changes (type 2);
-* the type 2 table also stores every applied change (deletes included) in
-  the same partitions, so a late, older upsert is placed before a recorded
-  delete and cannot revive the key.
-
-These properties make the result independent of how changes are split into
-batches and of the order in which they arrive.
+All changes of a run are written in one job; each batch then commits by a marker
+file.  Tables (type 1 and type 2) are derived from the committed changes, so
+they do not depend on how changes were split into batches or in which order
+they arrived, and no job ever overwrites what it reads.
 """
 
 from __future__ import annotations
 
-import logging
 import uuid
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cdc
-
-log = logging.getLogger(__name__)
-
-DEFAULT_BUCKETS = 64
-BUCKET = "_bucket"
-KIND = "_kind"
-
-
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def require_not_null(col: str, rule: str) -> Column:
-    """The column itself, raising inside the job when it is NULL (so nothing commits)."""
-    return F.when(F.col(col).isNull(), F.raise_error(F.lit(f"expectation failed ({rule}): {col} is NULL"))) \
-        .otherwise(F.col(col)).alias(col)
+_LABEL = "_label"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,147 +22,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _bucket_dirs(spark: SparkSession, folder: str) -> list[int]:
-    """Bucket numbers present under ``folder`` (a file listing; no Spark job)."""
-    path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    prefix = f"{BUCKET}="
-    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
-                  if st.getPath().getName().startswith(prefix))
-
-
-def _read_buckets(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame | None:
-    """The given bucket partitions of ``table`` (partition column kept), or None if none exist."""
-    present = set(_bucket_dirs(spark, table))
-    paths = [f"{table}/{BUCKET}={b}" for b in buckets if b in present]
-    if not paths:
-        return None
-    return spark.read.option("basePath", table).parquet(*paths)
-
-
-def _write_buckets(df: DataFrame, table: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
-
-
-def apply_scd1_batch(spark: SparkSession, batch: DataFrame, touched: list[int], keys: Sequence[str],
-                     order: Sequence[str], table: str) -> None:
-    """Merge one bucketed batch into a type 1 table: per key the greatest ``order`` tuple wins.
-
-    ``batch`` carries the ``_bucket`` column; ``touched`` lists its buckets.  Only
-    those partitions are read and replaced, in one job.
-    """
-    staged = batch.select(*[require_not_null(k, "key") for k in keys],
-                          *[c for c in batch.columns if c not in keys])
-    current = _read_buckets(spark, table, touched)
-    merged = staged if current is None else current.unionByName(staged)
-    _write_buckets(cdc.latest_per_key(merged, [*keys, BUCKET], order), table)
-
-
-def read_scd1(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET)
-
-
-#: Below this many input bytes a batch's histories are linked with a plain window per key:
-#: no key can hold more than the whole input, so no task can be overloaded.
-SMALL_BATCH_BYTES = 256 * 1024 * 1024
-
-
-def apply_scd2_batch(spark: SparkSession, batch: DataFrame, touched: list[int], keys: Sequence[str], sequence: str,
-                     is_delete: str, payload: Sequence[str], table: str, input_bytes: int | None = None) -> None:
-    """Merge one bucketed batch into a type 2 table that also records every applied change.
-
-    ``batch`` holds keys, ``sequence``, the boolean ``is_delete``, ``payload`` and
-    ``_bucket``.  The touched buckets' recorded changes plus the batch's changes
-    are collapsed to one change per (key, sequence) and turned into versions;
-    the collapsed changes and the versions are written back, replacing only
-    those buckets, in one job.  Recording collapsed changes keeps the log
-    compact and makes re-applying a batch a no-op.
-    """
-    change_cols = [*keys, sequence, is_delete, *payload]
-    staged = batch.select(*[require_not_null(k, "key") for k in keys], sequence, is_delete, *payload, BUCKET)
-    current = _read_buckets(spark, table, touched)
-    changes = staged
-    if current is not None:
-        changes = current.filter(F.col(KIND) == "change").select(*change_cols, BUCKET).unionByName(staged)
-    collapsed = cdc.collapse_same_sequence(changes, [*keys, BUCKET], sequence, is_delete, payload)
-    small = input_bytes is not None and input_bytes < SMALL_BATCH_BYTES
-    linked = cdc.with_next_sequence(collapsed, [*keys, BUCKET], sequence, "__END_AT",
-                                    None if small else cdc.DEFAULT_BUCKET_SECONDS)
-    versions = linked.filter(~F.col(is_delete)).select(
-        *keys, BUCKET, *payload, F.col(sequence).alias("__START_AT"), "__END_AT")
-    out = (collapsed.withColumn(KIND, F.lit("change"))
-           .unionByName(versions.withColumn(KIND, F.lit("version")), allowMissingColumns=True))
-    _write_buckets(out, table)
-
-
-def read_scd2(spark: SparkSession, table: str) -> DataFrame:
-    """The versions of a type 2 table (recorded changes left out)."""
-    return spark.read.parquet(table).filter(F.col(KIND) == "version").drop(KIND, BUCKET)
-
-
-#: Bytes of input per shuffle partition when sizing a batch's job.
-BYTES_PER_PARTITION = 64 * 1024 * 1024
-
-
-def _folder_bytes(spark: SparkSession, folders: list[str]) -> int:
-    total = 0
-    for folder in folders:
-        path, fs = _fs(spark, folder)
-        if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
-
-
-def _size_session(loop: SparkSession, spark: SparkSession, folders: list[str]) -> int:
-    """Size the batch's job to its input: shuffle width, and adaptive re-planning only where it can pay off.
-
-    A batch below ``SMALL_BATCH_BYTES`` runs with one or a few shuffle partitions
-    and without adaptive execution, whose per-stage re-planning costs more than
-    it saves on so little data; larger batches keep the parent session's
-    settings (adaptive coalescing and skew handling included).
-    """
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = _folder_bytes(spark, folders)
-    wanted = -(-size // BYTES_PER_PARTITION)
-    loop.conf.set("spark.sql.shuffle.partitions", str(max(1, min(default, wanted))))
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    loop.conf.set("spark.sql.adaptive.enabled", "false" if size < SMALL_BATCH_BYTES else adaptive)
-    return size
-
-
-def staged_batches(spark: SparkSession, changes: DataFrame, batch_col: str, keys: Sequence[str], work: str,
-                   buckets: int = DEFAULT_BUCKETS, table: str | None = None):
-    """Stage prepared changes once by batch label, then yield batches in label order.
-
-    Parsing and validation expressions run once over all input in one job, and
-    one small aggregate lists the key buckets each batch touches (only labels
-    and bucket numbers reach the driver).  Each yielded batch is ``(label,
-    frame, touched buckets)``; the frame reads only that batch's folder, in a
-    child session whose shuffle width is sized to the batch and the touched
-    buckets of ``table``, so applying a batch is one right-sized job.
-    """
-    staging = f"{work.rstrip('/')}/staged-changes"
-    prepared = (changes.withColumn("_label", F.col(batch_col).cast("string")).drop(batch_col)
-                .withColumn(BUCKET, key_bucket(keys, buckets)))
-    prepared.write.mode("overwrite").partitionBy("_label").parquet(staging)
-    touched: dict[str, list[int]] = {}
-    # The schema keeps the label as text (partition discovery would turn '000000001' into 1).
-    for row in spark.read.schema(prepared.schema).parquet(staging).select("_label", BUCKET).distinct().collect():
-        touched.setdefault(row["_label"], []).append(row[BUCKET])
-    loop = spark.newSession()
-    for label in sorted(touched):
-        folder = f"{staging}/_label={label}"
-        buckets_hit = sorted(touched[label])
-        existing = [f"{table}/{BUCKET}={b}" for b in buckets_hit] if table else []
-        size = _size_session(loop, spark, [folder, *existing])
-        yield label, loop.read.parquet(folder), buckets_hit, size
-
-
-_LABEL = "_label"
-
-
 def _commits(spark: SparkSession, log: str) -> dict[str, str]:
     """Committed batches of a change log: label and the folder of its changes."""
     path, fs = _fs(spark, f"{log}/commits")

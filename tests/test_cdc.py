@@ -57,32 +57,30 @@ def test_type2_known_histories(spark):
     assert removed == {2, 5}
 
 
+def history_from_log(spark, log, df):
+    incremental.log_batches(spark, df, "batch", ["id"], log)
+    return as_set(cdc.scd2_versions(incremental.logged_changes(spark, log, df.drop("batch").schema), ["id"], "seq",
+                                    "is_delete", PAYLOAD))
+
+
 def test_type2_is_independent_of_batching_and_order(spark):
-    table = fresh_dir(spark, "scd2-batches")
+    log = fresh_dir(spark, "scd2-batches")
     rows = list(CHANGES)
     random.Random(7).shuffle(rows)
-    df = frame(spark, rows)
-    staged = incremental.staged_batches(spark, df, "batch", ["id"], f"{table}-work", buckets=4)
-    for i, (_, batch, touched, size) in enumerate(staged):
-        # Alternate the small-input path and the time-split path; both must agree.
-        incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["id"], "seq", "is_delete", PAYLOAD, table,
-                                     input_bytes=size if i % 2 else None)
-    assert as_set(incremental.read_scd2(spark, table)) == EXPECTED
-    # Re-applying a committed batch changes nothing.
-    for _, batch, touched, _ in incremental.staged_batches(spark, df.drop("batch").withColumn("b", F.lit(1)), "b",
-                                                           ["id"], f"{table}-again", buckets=4):
-        incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["id"], "seq", "is_delete", PAYLOAD, table)
-    assert as_set(incremental.read_scd2(spark, table)) == EXPECTED
+    for last in (1, 2, 3):  # each run brings one more batch
+        got = history_from_log(spark, log, frame(spark, [r for r in rows if r[4] <= last]))
+    assert got == EXPECTED
+    # Applying committed changes again under another label changes nothing.
+    assert history_from_log(spark, log, frame(spark, rows).withColumn("batch", F.lit(9))) == EXPECTED
 
 
 def test_type1_late_older_change_never_wins(spark):
-    table = fresh_dir(spark, "scd1-batches")
+    log = fresh_dir(spark, "scd1-batches")
     rows = [("a", ts(300), "new", 1), ("a", ts(100), "old", 2), ("b", ts(50), None, 1), ("b", ts(50), "x", 2)]
     df = spark.createDataFrame(rows, "code string, t timestamp, descr string, batch int")
-    for _, batch, touched, _ in incremental.staged_batches(spark, df, "batch", ["code"], f"{table}-work", buckets=2):
-        incremental.apply_scd1_batch(batch.sparkSession, batch, touched, ["code"], ["t", "descr"], table)
-    got = {r["code"]: r["descr"] for r in incremental.read_scd1(spark, table).collect()}
-    assert got == {"a": "new", "b": "x"}
+    incremental.log_batches(spark, df, "batch", ["code"], log)
+    latest = cdc.latest_per_key(incremental.logged_changes(spark, log, df.drop("batch").schema), ["code"], ["t", "descr"])
+    assert {r["code"]: r["descr"] for r in latest.collect()} == {"a": "new", "b": "x"}
 
 
 def test_successor_search_matches_a_plain_window_for_a_hot_key(spark):
@@ -125,11 +123,6 @@ def test_type2_batching_property(spark):
     def check(rows):
         rows = [(k, s * 10, d, None if d else n, b) for k, s, d, n, b in rows]
         one_pass = as_set(cdc.scd2_versions(frame(spark, rows).drop("batch"), ["id"], "seq", "is_delete", PAYLOAD))
-        table = fresh_dir(spark, "scd2-property")
-        for _, batch, touched, size in incremental.staged_batches(spark, frame(spark, rows), "batch", ["id"],
-                                                                  f"{table}-work", buckets=2):
-            incremental.apply_scd2_batch(batch.sparkSession, batch, touched, ["id"], "seq", "is_delete", PAYLOAD,
-                                         table, input_bytes=size)
-        assert as_set(incremental.read_scd2(spark, table)) == one_pass
+        assert history_from_log(spark, fresh_dir(spark, "scd2-property"), frame(spark, rows)) == one_pass
 
     check()

@@ -202,6 +202,26 @@ def test_absence_type_dimension_refresh_known_answer(spark):
     assert scd1["ZZTST2"] == dt.datetime(2026, 4, 18, 1, 15)
     stamps = report.result(spark, "absence_type_cleaned").select("dw_load_date").distinct().collect()
     assert [r[0] for r in stamps] == [dt.datetime(2026, 4, 30, 17)]
+    # An idle rerun at another time leaves the stamps alone.
+    idle = absence_type_dimension_refresh(spark, RunSettings(f"{root}/landing", f"{root}/out", clock=dt.datetime(2026, 6, 1)))
+    assert idle.ingested == []
+    assert idle.result(spark, "absence_type_cleaned").select("dw_load_date").distinct().collect() == stamps
+
+
+def test_customer_values_that_do_not_fit_are_rescued(spark):
+    root = fresh_dir(spark, "customers-rescue")
+    settings = RunSettings(f"{root}/landing", f"{root}/out")
+    # Change records below are made up for the test.
+    good = {"customer_id": 1, "operation": "APPEND", "timestamp": 100, "email": "a@example.com", "zip_code": 123}
+    odd = {"customer_id": 2, "operation": "APPEND", "timestamp": "soon", "email": "b@example.com", "zip_code": "1-2"}
+    write(f"{root}/landing/customers/first.json", json.dumps(good) + "\n")
+    customer_history_refresh(spark, settings)
+    write(f"{root}/landing/customers/second.json", json.dumps(odd) + "\n")
+    report = customer_history_refresh(spark, settings)
+    rows = {r["customer_id"]: r for r in report.result(spark, "customers_bronze_raw").collect()}
+    assert (rows[1]["zip_code"], rows[1]["_rescued_data"]) == ("123", None)
+    assert (rows[2]["zip_code"], rows[2]["timestamp"], json.loads(rows[2]["_rescued_data"])) == ("1-2", None, odd)
+    assert report.counts["changes_without_time"] == 1
 
 
 def test_multiplex_refresh_publishes_each_event_once(spark):
