@@ -21,7 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import wordhash
@@ -36,6 +36,8 @@ SIMILARITY_PERCENT = 80
 _CELLS = 1 << 22
 #: Parts of the hash range in which each set's shingles are counted, to bound overlaps cheaply.
 _PARTS = 128
+#: Largest count kept per part, to fit a byte; what exceeds it is added to the bound as a whole.
+_MOST = 127
 #: Sets that face one other set in a single task.
 _FACING = 256
 #: Sets of one meeting place in a block; a task compares at most two blocks.
@@ -98,14 +100,29 @@ def _prefixes(ranks: np.ndarray, width: int, percent: int):
                 sizes.append(len(codes))
                 ids.append(_set_id(codes))
                 heads.append(codes[:len(codes) - -(-percent * len(codes) // 100) + 1].copy())
-                parts.append(np.bincount((codes % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
+                parts.append(np.minimum(_MOST, np.bincount((codes % np.uint64(_PARTS)).astype(np.int64),
+                                                           minlength=_PARTS)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(heads),
-                 _lists(parts).cast(pa.list_(pa.int32()))],
+                 _lists(parts).cast(pa.list_(pa.int8()))],
                 ["doc_id", "size", "set_id", "head", "parts"])
     return run
 
 
+def _likely_meetings(bits: np.ndarray):
+    """(code, set_id, size) for those first shingles of each set that may be in ``bits``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = batch.column(2)
+            codes = heads.flatten().to_numpy()
+            kept = may_hold(bits, codes)
+            owner = pa.array(np.repeat(np.arange(len(heads)), np.diff(heads.offsets.to_numpy()))[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes[kept]), batch.column(0).take(owner), batch.column(1).take(owner)],
+                ["code", "set_id", "size"])
+    return run
+
+
 def _wanted_sets(ranks: np.ndarray, width: int, bits: np.ndarray):
     """Whole sets whose identity may be in ``bits``, once per partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +177,13 @@ def _tree_join(percent: int):
 
 def _promising(pairs: DataFrame, owned: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets could be similar by their sizes and by their counts in each hash range."""
-    known = owned.select("set_id", "size", "parts").dropDuplicates(["set_id"])
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda n, x: n + x)
+
+    known = owned.select("set_id", "size", "parts", F.col("size") - total(F.col("parts"))).dropDuplicates(["set_id"])
     for side in "ab":
-        pairs = pairs.join(known.toDF(side, f"size_{side}", f"parts_{side}"), side)
-    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda n, x: n + x)
+        pairs = pairs.join(known.toDF(side, f"size_{side}", f"parts_{side}", f"excess_{side}"), side)
+    most = total(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y))) + F.least("excess_a", "excess_b")
     like = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     enough = most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
     return pairs.where(like & enough).select("a", "b")
@@ -172,13 +192,14 @@ def _promising(pairs: DataFrame, owned: DataFrame, percent: int) -> DataFrame:
 def _cross_pairs(percent: int):
     """Rows come by meeting place and blocks: pairs of different groups whose sets could be similar by their counts."""
     def pairs(cells, groups, ids, sizes, parts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        excess = sizes - parts.sum(axis=1)
         ends = np.append(np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1, len(cells))
         for i, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0))):
             rest = slice(i + 1, end)
             least, both = np.minimum(sizes[i], sizes[rest]), sizes[i] + sizes[rest]
             near = (groups[rest] != groups[i]) & (least * 100 >= (both - least) * percent)
             if near.any():
-                most = np.minimum(parts[i], parts[rest][near]).sum(axis=1)
+                most = np.minimum(parts[i], parts[rest][near]).sum(axis=1) + np.minimum(excess[i], excess[rest][near])
                 other = ids[rest][near][most * (100 + percent) >= both[near] * percent]
                 yield np.minimum(ids[i], other), np.maximum(ids[i], other)
 
@@ -246,21 +267,27 @@ def duplicate_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     ranks = _word_ranks(documents)
     with Staging(spark, "near-duplicates") as stage:
-        owned = stage.table(documents.mapInArrow(
+        firsts = stage.table(documents.mapInArrow(
             _prefixes(ranks, width, percent), "doc_id bigint, size bigint, set_id bigint, head array<bigint>, "
-            "parts array<int>"), "sets")
-        heads = (owned.where("size > 0").dropDuplicates(["set_id"])
-                 .select("set_id", "size", F.explode("head").alias("code")))
+            "parts array<tinyint>"), "sets")
+        heads = firsts.where("size > 0").select("set_id", "size", "head")
+        # Most first shingles occur once; only the others can bring two sets together.
+        repeated = heads.select(F.explode("head").alias("code")).groupBy("code").count().where("count > 1")
+        shared = stage.table(heads.mapInArrow(_likely_meetings(bit_set(repeated, "code")),
+                                              "code bigint, set_id bigint, size bigint").distinct(), "shared")
+        owned = stage.table(firsts.drop("head"), "counts")
+        stage.discard("sets")
         # Exclusive or with the shingle's own bits picks other representatives in each meeting place.
         mixed = F.col("set_id").bitwiseXOR(F.col("code"))
-        meetings = heads.groupBy("code").agg(F.min(mixed).alias("_least"), F.max(mixed).alias("_most")).where(
+        meetings = shared.groupBy("code").agg(F.min(mixed).alias("_least"), F.max(mixed).alias("_most")).where(
             "_least < _most")
-        met = stage.table(heads.join(meetings, "code").select(
+        met = stage.table(shared.join(meetings, "code").select(
             "code", "set_id", "size", F.array(
                 F.col("_least").bitwiseXOR(F.col("code")), F.col("_most").bitwiseXOR(F.col("code"))).alias("hosts")),
             "meetings")
-        pairs = stage.table(_promising(met.select(
-            F.explode("hosts").alias("a"), F.col("set_id").alias("b")).where("a != b").distinct(), owned, percent), "pairs")
+        stage.discard("shared")
+        faced = met.select(F.explode("hosts").alias("a"), F.col("set_id").alias("b")).where("a != b").distinct()
+        pairs = stage.table(_promising(faced, owned, percent), "pairs")
         links = stage.table(_linked(pairs, documents, ranks, width, percent), "links")
         groups = components(links, "a", "b")
 

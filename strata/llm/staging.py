@@ -27,10 +27,17 @@ class Staging:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        self._delete(self.root)
+
+    def _delete(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def table(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, name: str) -> None:
+        """Remove a table of this run that is no longer read."""
+        self._delete(f"{self.root}/{name}")
