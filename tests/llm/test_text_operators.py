@@ -132,7 +132,7 @@ def near_copies(rng):
 @pytest.mark.parametrize("seed, block", [(11, 512), (12, 2)])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, seed, block):
     monkeypatch.setattr(near_duplicates, "_BLOCK", block)
-    monkeypatch.setattr(near_duplicates, "_MOST", block % 3)
+    monkeypatch.setattr(near_duplicates, "_MOST", 1)
     texts = near_copies(random.Random(seed))
     sets = []
     for t in texts:
