@@ -99,39 +99,41 @@ def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_T
         cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
 
 
-def _fillings(room: int, sizes: list[int], counts: dict[int, int], keep: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Up to ``keep`` undominated ways to fill ``room``, least waste first.
-
-    Sizes are taken largest first, so the first way found is the best fit; it
-    serves as the bound that other ways must beat.  A way is dominated if one
-    of its pieces could give way to a larger one that still fits.
+def _fillings(room: int, sizes: list[int], counts: dict[int, int], keep: int) -> list[tuple[int, dict[int, int]]]:
+    """Up to ``keep`` undominated ways to fill ``room`` as (waste, {length: pieces}), least waste first.
+
+    Sizes are taken largest first and as often as they fit, so the first way
+    found is the best fit; it serves as the bound that other ways must beat.  A
+    way is dominated if one of its pieces could give way to a larger one that
+    still fits.  Each level of the search settles one size, so it is never
+    deeper than the number of different sizes that fit together.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
+    found: list[tuple[int, tuple[tuple[int, int], ...]]] = []
     steps = FILLING_STEPS
 
-    def visit(left: int, largest: int, chosen: tuple[int, ...]) -> None:
+    def visit(left: int, below: int, chosen: tuple[tuple[int, int], ...]) -> None:
         nonlocal steps
-        extended = False
-        for i in range(bisect_right(sizes, min(left, largest)) - 1, -1, -1):
+        extended = bool(chosen) and chosen[-1][0] <= left and chosen[-1][1] < counts[chosen[-1][0]]
+        for i in range(min(bisect_right(sizes, left), below) - 1, -1, -1):
             size = sizes[i]
-            if chosen.count(size) >= counts[size]:
-                continue
-            extended = True
-            steps -= 1
-            visit(left - size, size, chosen + (size,))
-            if steps <= 0 or len(found) and found[0][0] == 0:
-                return
+            for n in range(min(counts[size], left // size), 0, -1):
+                extended = True
+                steps -= 1
+                visit(left - n * size, i, (*chosen, (size, n)))
+                if steps <= 0 or len(found) and found[0][0] == 0:
+                    return
         if not extended:
-            for size in set(chosen):
-                i = bisect_right(sizes, size + left) - 1
-                if sizes[i] > size and chosen.count(sizes[i]) < counts[sizes[i]]:
+            taken = dict(chosen)
+            for size in taken:
+                larger = sizes[bisect_right(sizes, size + left) - 1]
+                if larger > size and taken.get(larger, 0) < counts[larger]:
                     return
             found.append((left, chosen))
             found.sort()
             del found[keep:]
 
-    visit(room, room, ())
-    return found or [(room, ())]
+    visit(room, len(sizes), ())
+    return [(lost, dict(chosen)) for lost, chosen in found] or [(room, {})]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -164,9 +166,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, dic
             left[largest] += 1
             states = []
             for lost, chosen in options:
-                group: dict[int, int] = {}
-                for size in (largest, *chosen):
-                    group[size] = group.get(size, 0) + 1
+                group = {largest: 1} | chosen
+                group[largest] = chosen.get(largest, 0) + 1
                 times = min(left[size] // n for size, n in group.items())
                 rest = {s: n - times * group.get(s, 0) for s, n in left.items()}
                 states.append(((chain, times, group), used + times, waste + times * lost,

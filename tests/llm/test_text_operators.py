@@ -209,6 +209,15 @@ def test_packing_is_gapless_and_tight(spark, longest):
     assert packing.packed(pieces.limit(0), ["doc_id"], 100).count() == 0
 
 
+@pytest.mark.parametrize("counts", [{1: 5000}, {1: 5000, 2: 3000, 2000: 7}, {1: 1500, 700: 2}])
+def test_thousands_of_empty_texts_are_packed(counts):
+    plan = packing.plan_sequences(counts, 2048)
+    placed = {size: sum(times * group.get(size, 0) for times, group in plan) for size in counts}
+    assert placed == counts
+    assert all(sum(size * n for size, n in group.items()) <= 2048 for _, group in plan)
+    assert sum(times for times, _ in plan) == -(-sum(size * n for size, n in counts.items()) // 2048)
+
+
 def test_long_documents_are_cut_with_the_remainder_first(spark):
     rows = packing.token_pieces(table(spark, ["a b c d e f g", None]), tokenizer_path(), 3).collect()
     assert [(r["doc_id"], r["piece"], r["start"], r["length"]) for r in rows] == [
