@@ -90,7 +90,10 @@ def _similar(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[n
 
 
 def _compare(width: int, axes: np.ndarray, threshold: float):
-    """For each pair of blocks: every linked vector's links there, and one link that holds its group together."""
+    """For each pair of blocks: every linked vector's links there, and one link that holds its group together.
+
+    Takes rows of (number of block a, number of block b, vectors of a, vectors of b).
+    """
     def unpack(column: pa.Array, at: int):
         rows = column[at].values
         number, copies, group = (rows.field(f).to_numpy() for f in ("number", "copies", "group"))
@@ -99,8 +102,9 @@ def _compare(width: int, axes: np.ndarray, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                (na, ca, ga, a), (nb, cb, gb, b) = unpack(batch.column(0), at), unpack(batch.column(1), at)
-                same_block = na[0] == nb[0]
+                same_block = batch.column(0)[at] == batch.column(1)[at]
+                na, ca, ga, a = unpack(batch.column(2), at)
+                nb, cb, gb, b = (na, ca, ga, a) if same_block else unpack(batch.column(3), at)
                 numbers = na if same_block else np.concatenate([na, nb])
                 links, group = np.zeros(len(numbers), np.int64), np.arange(len(numbers))
                 found = [np.zeros((2, 0), np.int64)]
@@ -171,9 +175,10 @@ def similar_vectors(rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                              cells(F.col("low"), F.col("high")).alias("cell"))
         pairs = left.join(right, ["group", "cell"]).where(
             (F.col("a") <= F.col("b")) & (F.col("low_b") <= F.col("high_a") + apart)).select("a", "b").distinct()
-        blocks = placed.groupBy("block").agg(F.collect_list(F.struct("number", "copies", "group", "vector")).alias("v"))
+        blocks = placed.groupBy("block").agg(
+            F.array_sort(F.collect_list(F.struct("number", "copies", "group", "vector"))).alias("v"))
         tiles = (pairs.join(blocks.select(F.col("block").alias("a"), F.col("v").alias("va")), "a")
-                 .join(blocks.select(F.col("block").alias("b"), F.col("v").alias("vb")), "b").select("va", "vb"))
+                 .join(blocks.select(F.col("block").alias("b"), F.col("v").alias("vb")), "b").select("a", "b", "va", "vb"))
         found = stage.table(tiles.mapInArrow(_compare(width, axes, threshold),
                                              "number bigint, links bigint, root bigint"), "links")
         groups = components(found, "number", "root")

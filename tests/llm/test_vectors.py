@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from strata.llm.vectors import similar_vectors
+from strata.llm.vectors import _compare, similar_vectors
 
 
 def test_groups_match_all_pairs(spark):
@@ -33,3 +34,10 @@ def test_groups_match_all_pairs(spark):
     assert got == want | {i: (0, i, True) for i, _, _ in rows[len(vectors):]}
     assert similar_vectors(spark.createDataFrame(rows[-3:-1], schema)).count() == 2
     assert similar_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_a_block_read_in_two_orders_links_no_vector_with_itself():
+    rows = [{"number": i, "copies": 1, "group": 7, "vector": v} for i, v in enumerate([[1.0, 0.0], [0.0, 1.0], [0.0, 2.0]])]
+    tile = pa.RecordBatch.from_pylist([{"a": 0, "b": 0, "va": rows, "vb": rows[::-1]}])
+    found = [r for batch in _compare(2, np.eye(2), 0.98)(iter([tile])) for r in batch.to_pylist()]
+    assert found == [{"number": 1, "links": 1, "root": 1}, {"number": 2, "links": 1, "root": 1}]
