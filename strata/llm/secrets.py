@@ -1,11 +1,10 @@
 """Secrets in texts: credential patterns, and strings too random to be words.
 
 Three patterns find credentials of known shape.  For the rest, candidate
-strings (long unbroken runs with both letters and digits) are read through a
-sliding window: the window's Shannon entropy follows from its character counts,
+strings (what known credentials and allow-list patterns leave of long unbroken
+runs with letters) are read through a sliding window: the window's Shannon entropy follows from its character counts,
 which change by one character in and one out at each step.  A candidate is
-reported where the entropy exceeds the threshold of its character class, unless
-an allow-list pattern matches it.  Everything is column expressions evaluated
+reported where the entropy reaches the threshold of its character class.  Everything is column expressions evaluated
 where the text is, so no row moves.
 """
 
@@ -25,13 +24,13 @@ KINDS = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character class of a candidate, and the bits a window's entropy must reach; the first class that fits counts.
-CLASSES = (("^[0-9A-Fa-f-]+$", 3.0), ("^[a-z0-9_-]+$|^[A-Z0-9_-]+$", 3.6), ("", 3.8))
-#: Random-looking strings that are no secrets: UUIDs, runs of the alphabet or of digits, image data, dated paths.
+CLASSES = (("^[^0-9]+$", 4.0), ("^[0-9A-Fa-f-]+$", 3.0), ("^[a-z0-9_-]+$|^[A-Z0-9_-]+$", 3.6), ("", 3.8))
+#: Random-looking parts that are no secrets: UUIDs, runs of the alphabet or of digits, image data, dates in paths.
 ALLOWED = (
-    "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
-    "(?i)abcdefghij|0123456789|1234567890",
-    "^iVBORw0KGgo|^/9j/4AAQ",
-    "/(19|20)[0-9]{2}/[0-9]{1,2}/",
+    "(?<![0-9a-zA-Z])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])",
+    "(?i:abcdefghij|0123456789|1234567890)",
+    "^(?:iVBORw0KGgo|/9j/4AAQ).*",
+    "/(?:19|20)[0-9]{2}/[0-9]{1,2}/",
 )
 _SPAN = "array<struct<start:int,rank:int,stop:int>>"
 
@@ -109,30 +108,52 @@ def _random_part(candidate: Column) -> Column:
     return _bind(F.transform(F.split(candidate, ""), F.ascii), scan)
 
 
+def _between(span: Column, cuts: Column) -> Column:
+    """The parts of ``span`` outside all ``cuts`` that fill a window."""
+    def step(state: Column, cut: Column) -> Column:
+        part = F.struct(state["at"].alias("start"), span["rank"].alias("rank"), cut["start"].alias("stop"))
+        return F.struct(F.greatest(state["at"], cut["stop"]).alias("at"),
+                        F.when(cut["start"] - state["at"] >= WINDOW, F.array_append(state["parts"], part))
+                        .otherwise(state["parts"]).alias("parts"))
+
+    end = F.struct(span["stop"].alias("start"), span["rank"].alias("rank"), span["stop"].alias("stop"))
+    return F.aggregate(F.array_append(F.array_sort(cuts), end),
+                       F.struct(span["start"].alias("at"), F.array().cast(_SPAN).alias("parts")),
+                       step, lambda state: state["parts"])
+
+
 def _random_strings(text: Column, known: Column, rank: int, allowed: Sequence[str]) -> Column:
-    """Spans of high-entropy parts of candidates that no span of ``known`` touches."""
-    spans = _matches(text, CANDIDATE, rank, 0, WINDOW)
+    """Spans of high-entropy parts of candidates, outside ``known`` spans and ``allowed`` patterns."""
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["stop"] + by).alias("stop")))
+
+    def inside(span: Column) -> Column:
+        return F.substring(text, span["start"] + 1, span["stop"] - span["start"])
+
+    def left_over(span: Column) -> Column:
+        cuts = F.filter(known, lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
+        if allowed:
+            cuts = F.concat(cuts, moved(_bind(inside(span), lambda run: _matches(
+                run, "|".join(f"(?:{p})" for p in allowed), rank, 0, 1)), span["start"]))
+        return _between(span, cuts)
 
     def judge(span: Column) -> Column:
-        def within(candidate: Column) -> Column:
-            fine = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]")
-            for pattern in allowed:
-                fine = fine & ~candidate.rlike(pattern)
-            return _bind(F.when(fine, _random_part(candidate)), lambda part: F.when(part.isNotNull(), F.struct(
+        return _bind(inside(span), lambda candidate: _bind(
+            F.when(candidate.rlike("[A-Za-z]"), _random_part(candidate)),
+            lambda part: F.when(part.isNotNull(), F.struct(
                 (span["start"] + part["first"]).alias("start"), span["rank"].alias("rank"),
-                (span["start"] + part["last"]).alias("stop"))))
-
-        free = ~F.exists(known, lambda k: (k["start"] < span["stop"]) & (span["start"] < k["stop"]))
-        return F.when(free, _bind(F.substring(text, span["start"] + 1, span["stop"] - span["start"]), within))
+                (span["start"] + part["last"]).alias("stop")))))
 
-    return F.filter(F.transform(spans, judge), lambda s: s.isNotNull())
+    parts = F.flatten(F.transform(_matches(text, CANDIDATE, rank, 0, WINDOW), left_over))
+    return F.filter(F.transform(parts, judge), lambda s: s.isNotNull())
 
 
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> tuple[Column, Column]:
     """(spans of the known patterns, spans of random strings): arrays of (start, rank, stop).
 
     ``rank`` 0 to 2 is the pattern's place in ``KINDS``, 3 a random string.
-    ``allowed`` suppresses random strings only.  NULL and empty texts have no
+    ``allowed`` patterns are cut out of random strings only.  NULL and empty texts have no
     spans.  Compute the first column before the second refers to it.
     """
     text = F.coalesce(text, F.lit(""))
