@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from strata.sources.tables import read_table
 
-#: Word places that count (1) under each mask.  Together they catch any one replaced word in 14.
-MASKS = ("111010110111", "110110011101")
+#: Word places that count (1) under each mask.  Together they catch any two replaced words in 12.
+MASKS = ("1111011001", "1111010101", "1011001111", "1001111011", "1010111101")
 SPAN = len(MASKS[0])
+#: Shorter benchmark items cannot tell a leak from chance.
+LEAST_WORDS = 12
 #: A leak is a run of this many aligned words (or the whole passage, if shorter) ...
 OVERLAP = 13
 #: ... of which this share is equal.
@@ -45,11 +47,12 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``first_word`` and ``n_words`` tell where the matching seeds lie among the
     document's words (letters and digits only, case ignored).  Items of fewer
-    than 12 words are too short to tell a leak from chance and match nothing, as
+    than ``LEAST_WORDS`` words are too short to tell a leak from chance and match nothing, as
     do NULL and empty texts.  Repeated rows count once.
     """
     back = F.least(F.col("_at"), F.lit(OVERLAP - SPAN))
-    items = (_seeds(benchmark.select("item_id", _words(F.col("text")).alias("_words"))).where("_at IS NOT NULL")
+    passages = benchmark.select("item_id", _words(F.col("text")).alias("_words"))
+    items = (_seeds(passages.where(F.size("_words") >= LEAST_WORDS)).where("_at IS NOT NULL")
              .select("item_id", "_seed", back.alias("_back"),
                      F.slice("_words", F.col("_at") - back + 1, back + OVERLAP).alias("_near"),
                      F.ceil(F.least(F.size("_words"), F.lit(OVERLAP)) * AGREEMENT).alias("_needed")))
