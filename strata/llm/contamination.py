@@ -53,7 +53,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     back = F.least(F.col("_at"), F.lit(OVERLAP - SPAN))
     passages = benchmark.select("item_id", _words(F.col("text")).alias("_words"))
     items = (_seeds(passages.where(F.size("_words") >= LEAST_WORDS)).where("_at IS NOT NULL")
-             .select("item_id", "_seed", back.alias("_back"),
+             .select("item_id", "_seed", F.col("_at").alias("_place"), back.alias("_back"),
                      F.slice("_words", F.col("_at") - back + 1, back + OVERLAP).alias("_near"),
                      F.ceil(F.least(F.size("_words"), F.lit(OVERLAP)) * AGREEMENT).alias("_needed")))
     blocks = max(1, -(-items.count() // BROADCAST_SEEDS))
@@ -65,9 +65,10 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = items.where(F.pmod("_seed", F.lit(blocks)) == block)
         found = (places.where("_at IS NOT NULL").join(F.broadcast(part), "_seed")
-                 .select("doc_id", "item_id", "_at", "_back", "_near", "_needed", around))
+                 .select("doc_id", "item_id", "_at", "_place", "_back", "_near", "_needed", around))
         hits = found if hits is None else hits.unionByName(found)
-    hits = hits.groupBy("doc_id", "item_id", "_at", "_back").agg(
+    # An item can repeat a phrase, so each of its places that a hit aligns with is compared.
+    hits = hits.groupBy("doc_id", "item_id", "_at", "_place", "_back").agg(
         *[F.first(c).alias(c) for c in ("_near", "_around", "_needed")])
     shift = F.least(F.col("_at") - F.col("_back"), F.lit(0))  # below zero where the text starts inside the passage
     equal = F.transform("_near", lambda w, k: F.coalesce(F.get("_around", k + shift) == w, F.lit(False)))

@@ -34,3 +34,12 @@ def test_any_two_replaced_words_leave_a_leak_recognisable(spark, length, start,
 def test_every_sixth_word_replaced(spark):
     item = invented(random.Random(1), 60)
     assert found(spark, [["new" if k % 6 == 5 else w for k, w in enumerate(item)]], [item]) == {0}
+
+
+def test_a_phrase_that_an_item_repeats_does_not_hide_the_passage(spark):
+    rng = random.Random(2)
+    passages = [invented(rng, 11) for _ in range(5)]
+    parts = [p[at:at + 10] for p in passages for at in (0, 1) for _ in range(6)] + passages
+    rng.shuffle(parts)
+    item = [w for part in parts for w in part + invented(rng, 5)]
+    assert found(spark, [invented(rng, 9) + p + invented(rng, 9) for p in passages], [item]) == set(range(5))
