@@ -35,7 +35,9 @@ NO_LANGUAGE = "und"
 #: Side of a tile; a tile is counted by direct address once it holds a pair for every 8 cells.
 TILE = 1024
 #: Words that a task numbers before it passes on its counts and starts afresh.
-WORDS_AT_ONCE = 8_000_000
+WORDS_AT_ONCE = 4_000_000
+#: Phrases whose text a task holds at once.
+PHRASES_AT_ONCE = 100_000
 #: Bytes of text that are split into words at once; a longer text is still handled whole.
 CHUNK_BYTES = 1 << 22
 #: Most frequent phrases, whose counts every task gets.
@@ -107,8 +109,8 @@ def _ranked(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases_of(ids: np.ndarray, words: list[bytes], length: int,
-                frequent: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
-    """Phrases of ``length`` words among ``ids`` and their counts.
+                frequent: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Phrases of ``length`` words among ``ids`` and their counts, some at a time.
 
     ``ids`` numbers the words of many pieces of text, 0 standing for a break
     between pieces.  ``frequent[k - 1]`` holds the bits of frequent phrases of k words.
@@ -120,7 +122,8 @@ def _phrases_of(ids: np.ndarray, words: list[bytes], length: int,
         counts = np.bincount(ids, minlength=len(words))
         counts[stop] = 0
         seen = np.flatnonzero(counts)
-        return [words[i] for i in seen.tolist()], counts[seen]
+        yield [words[i] for i in seen.tolist()], counts[seen]
+        return
     usable = _holds(frequent[0], words)
     usable[stop] = False
     # ``left[i]`` is the phrase that ends at word i, or -1 where none that may be frequent does.
@@ -129,17 +132,23 @@ def _phrases_of(ids: np.ndarray, words: list[bytes], length: int,
         # Both the part without the last word and the part without the first must be frequent.
         ends = np.flatnonzero((left[:-1] >= 0) & (left[1:] >= 0)) + 1
         codes, counts = count_pairs(left[ends - 1], ids[ends], len(words))
-        phrases = [names[a] + b" " + words[b]
-                   for a, b in zip((codes // len(words)).tolist(), (codes % len(words)).tolist())]
-        if size == length:
-            return phrases, counts
-        kept = _holds(frequent[size - 1], phrases)
-        which = np.searchsorted(codes, left[ends - 1] * len(words) + ids[ends])
-        ends, which = ends[kept[which]], which[kept[which]]
-        new, old = _ranked(which, len(codes))
-        names = [phrases[i] for i in old[:int(kept.sum())].tolist()]
-        left = np.full(len(ids), -1)
-        left[ends] = new[which]
+        kept, kept_names = np.zeros(len(codes), bool), {}
+        for at in range(0, len(codes), PHRASES_AT_ONCE):
+            some = codes[at:at + PHRASES_AT_ONCE]
+            phrases = [names[a] + b" " + words[b]
+                       for a, b in zip((some // len(words)).tolist(), (some % len(words)).tolist())]
+            if size == length:
+                yield phrases, counts[at:at + PHRASES_AT_ONCE]
+                continue
+            kept[at:at + len(some)] = held = _holds(frequent[size - 1], phrases)
+            kept_names.update((at + i, phrases[i]) for i in np.flatnonzero(held).tolist())
+        if size < length:
+            which = np.searchsorted(codes, left[ends - 1] * len(words) + ids[ends])
+            ends, which = ends[kept[which]], which[kept[which]]
+            new, old = _ranked(which, len(codes))
+            names = [kept_names[i] for i in old[:len(np.unique(which))].tolist()]
+            left = np.full(len(ids), -1)
+            left[ends] = new[which]
 
 
 def phrase_counts(documents: DataFrame, length: int, frequent: list[np.ndarray]) -> DataFrame:
@@ -156,12 +165,10 @@ def phrase_counts(documents: DataFrame, length: int, frequent: list[np.ndarray])
 
         def results() -> Iterator[pa.RecordBatch]:
             for lang, parts in found.items():
-                phrases, counts = _phrases_of(np.concatenate(parts), list(numbers[lang]), length, frequent)
-                for at in range(0, len(phrases), 100_000):
-                    some = phrases[at:at + 100_000]
+                for phrases, counts in _phrases_of(np.concatenate(parts), list(numbers[lang]), length, frequent):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(some)), pa.array(some, pa.binary()).cast(pa.string()),
-                         pa.array(counts[at:at + 100_000], pa.int64())], ["lang", "phrase", "n"])
+                        [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                         pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
             numbers.clear()
             found.clear()
 
