@@ -35,11 +35,11 @@ NO_LANGUAGE = "und"
 #: Side of a tile; a tile is counted by direct address once it holds a pair for every 8 cells.
 TILE = 1024
 #: Words that a task numbers before it passes on its counts and starts afresh.
-WORDS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 2_000_000
 #: Phrases whose text a task holds at once.
 PHRASES_AT_ONCE = 100_000
 #: Bytes of text that are split into words at once; a longer text is still handled whole.
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 #: Most frequent phrases, whose counts every task gets.
 COMMON = 50_000
 #: Groups that share the work of ranking one language.
@@ -172,41 +172,41 @@ def phrase_counts(documents: DataFrame, length: int, frequent: list[np.ndarray])
             numbers.clear()
             found.clear()
 
-        size = 0
-        for batch in batches:
-            waiting: dict[str, list[bytes]] = defaultdict(list)
-            held = 0
-
-            def number() -> int:
-                total = 0
-                for lang, texts in waiting.items():
-                    words = _BREAK.join(texts).translate(_FOLDED).replace(_BREAK, b" . ").split()
-                    if lang not in numbers:
-                        known = numbers[lang] = defaultdict()
-                        known.default_factory = known.__len__
-                        known[_BREAK]
-                        found[lang] = []
-                    ids = np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words))
-                    found[lang] += [ids, np.zeros(1, np.int32)]
-                    total += len(words)
-                waiting.clear()
-                return total
+        waiting: dict[str, list[bytes]] = defaultdict(list)
+        held = size = 0
+
+        def number() -> int:
+            total = 0
+            for lang, texts in waiting.items():
+                words = _BREAK.join(texts).translate(_FOLDED).replace(_BREAK, b" . ").split()
+                if lang not in numbers:
+                    known = numbers[lang] = defaultdict()
+                    known.default_factory = known.__len__
+                    known[_BREAK]
+                    found[lang] = []
+                ids = np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words))
+                found[lang] += [ids, np.zeros(1, np.int32)]
+                total += len(words)
+            waiting.clear()
+            return total
 
+        for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if text.is_valid:
                     waiting[lang].append(text.as_buffer().to_pybytes())
                     held += len(waiting[lang][-1])
                 if held > CHUNK_BYTES:
                     size, held = size + number(), 0
-            size += number()
-            if size > WORDS_AT_ONCE:
-                yield from results()
-                size = 0
+                if size > WORDS_AT_ONCE:
+                    yield from results()
+                    size = 0
+        number()
         yield from results()
 
     lang = F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")
+    # A task passes on each phrase about once, so counts are added up only after the shuffle.
     return (documents.select(lang, "text").mapInArrow(count, "lang string, phrase string, n bigint")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+            .repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
 def _with_count(parts: DataFrame, counts: DataFrame) -> DataFrame:
