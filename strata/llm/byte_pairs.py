@@ -284,6 +284,31 @@ def token_bytes(path: str) -> TokenBytes:
     return TokenBytes({i: token for token, i in merger(path).ranks.items()})
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encode(batches: Batches, vocabulary: str) -> Batches:
+    ids_of, known = merger(vocabulary), token_bytes(vocabulary)
+    for batch in batches:
+        at = 0
+        for texts in text_chunks(batch.column(1)):
+            tokens = [b"".join(map(ids_of.__getitem__, pieces)) for pieces in stretches(texts)]
+            ends = [known.ends(np.frombuffer(t, "<u4")).astype("<u8").tobytes() for t in tokens]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(at, len(texts)), pa.array(tokens, pa.binary()), pa.array(ends, pa.binary())],
+                ["doc_id", "tokens", "ends"])
+            at += len(texts)
+
+
+def _decode(batches: Batches, vocabulary: str) -> Batches:
+    known = token_bytes(vocabulary)
+    for batch in batches:
+        texts = [known.text(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u8").astype(np.int64))
+                 for ids, ends in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())],
+                                         ["doc_id", "tokens", "decoded"])
+
+
 def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, tokens, ends): every whole text as token ids, and the byte after each token.
 
@@ -293,43 +318,26 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     or byte-level tokenizer file that every executor can read; other columns
     than doc_id and text are not looked at.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, known = merger(vocabulary), token_bytes(vocabulary)
-        for batch in batches:
-            at = 0
-            for texts in text_chunks(batch.column(1)):
-                tokens = [b"".join(map(ids_of.__getitem__, pieces)) for pieces in stretches(texts)]
-                ends = [known.ends(np.frombuffer(t, "<u4")).astype("<u8").tobytes() for t in tokens]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(texts)), pa.array(tokens, pa.binary()), pa.array(ends, pa.binary())],
-                    ["doc_id", "tokens", "ends"])
-                at += len(texts)
-
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        encode, "doc_id bigint, tokens binary, ends binary")
+        lambda batches: _encode(batches, vocabulary), "doc_id bigint, tokens binary, ends binary")
 
 
 def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, tokens, decoded) from the result of :func:`encoded`: the UTF-8 bytes that the ids stand for."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = token_bytes(vocabulary)
-        for batch in batches:
-            texts = [known.text(np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u8").astype(np.int64))
-                     for ids, ends in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())],
-                                             ["doc_id", "tokens", "decoded"])
-
-    return tokens.select("doc_id", "tokens", "ends").mapInArrow(decode, "doc_id bigint, tokens binary, decoded binary")
+    return tokens.select("doc_id", "tokens", "ends").mapInArrow(
+        lambda batches: _decode(batches, vocabulary), "doc_id bigint, tokens binary, decoded binary")
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Per document its number of tokens and digests of its ids and of the text they decode to.
 
-    The two digests tell whether two corpora are tokenised alike, and whether decoding gives back the text.
+    The two digests tell whether two corpora are tokenised alike, and whether
+    decoding gives back the text.  One Python worker does both steps.
     """
-    return decoded(encoded(documents, vocabulary), vocabulary).select(
+    both = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: _decode(_encode(batches, vocabulary), vocabulary),
+        "doc_id bigint, tokens binary, decoded binary")
+    return both.select(
         "doc_id", F.call_function("div", F.octet_length("tokens"), F.lit(4)).cast("bigint").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

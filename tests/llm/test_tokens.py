@@ -49,6 +49,9 @@ def test_byte_pairs_equal_the_library(spark):
         want = (i, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                 hashlib.sha256((text or "").encode()).hexdigest())
         assert tuple(got[i]) == want, text
+    tokens = byte_pairs.encoded(corpus(spark, ODD_TEXTS), path)
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_pairs.decoded(tokens, path).collect()} == {
+        i: text or "" for i, text in enumerate(ODD_TEXTS)}
 
 
 def test_every_character_is_cut_as_by_the_library():
