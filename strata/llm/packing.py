@@ -13,20 +13,22 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.staging import settled
 from strata.operators.keys import dense_keys
 from strata.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 #: The id that ends every document.
 END_ID = 0
-#: Word encodings a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Word encodings a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 600_000
 #: Steps the search may take for one filling, and for the whole plan.
 FILLING_STEPS, PLAN_STEPS = 400, 20_000
 
@@ -65,6 +67,12 @@ class WordEncoder:
                 for s in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with its words for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, tokens): every document's token ids, cut only where it exceeds ``longest``.
 
@@ -76,7 +84,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, longest: int = SEQUENCE_T
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -216,9 +224,12 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS)
 
 
 def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Where every piece of every document goes, with a checksum of its tokens."""
-    pieces = token_pieces(documents, tokenizer).select(
-        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    """Where every piece of every document goes, with a checksum of its tokens.
+
+    The pieces are stored without their tokens first: sorting them reads them twice.
+    """
+    pieces = settled(token_pieces(documents, tokenizer).select(
+        "doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
     return packed(pieces, ["doc_id", "piece", "ids_crc32"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
