@@ -11,21 +11,19 @@ Semantics (independent of how changes are batched or in which order they arrive)
   but close the version before them, so a late, older upsert cannot revive a
   deleted key.
 
-Both are plain aggregates and windows.  The window that finds each change's
-successor never puts a whole key into one task: it works inside (key, time
-bucket) groups and stitches bucket edges together from a per-bucket summary,
-so a key holding a large share of all changes still spreads over many tasks.
+Both are plain aggregates and windows.  Each change's successor is found in
+sorted ranges of (key, sequence), so a key holding a large share of all changes
+still spreads over many tasks, even if they all fall on one day.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Width of the time buckets used to split one key's change history (seconds).
-DEFAULT_BUCKET_SECONDS = 86_400
+from strata.operators import ranges
 
 
 def _q(name: str) -> str:
@@ -68,33 +66,17 @@ def collapse_same_sequence(changes: DataFrame, keys: Sequence[str], sequence: st
         *[f"_best.{_q(c)} AS {_q(c)}" for c in payload])
 
 
-def with_next_sequence(changes: DataFrame, keys: Sequence[str], sequence: str, next_name: str,
-                       bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_next_sequence(changes: DataFrame, keys: Sequence[str], sequence: str, next_name: str) -> DataFrame:
     """Add each change's successor sequence within its key (NULL for the last).
 
-    Changes are windowed by (key, time bucket); the last change of a bucket takes
-    the first sequence of the key's next non-empty bucket, found by a window over
-    one summary row per (key, bucket).  Requires unique (key, sequence).  With
-    ``bucket_seconds=None`` a plain window per key is used, which callers may
-    choose only when the input's size is known to be small.
+    Requires non-NULL keys and unique (key, sequence).  The changes are stored
+    once in the session's checkpoint folder.
     """
-    if bucket_seconds is None:
-        return changes.withColumn(next_name, F.lead(sequence).over(Window.partitionBy(*keys).orderBy(sequence)))
-    bucket = F.floor(F.unix_micros(F.col(sequence).cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
-    staged = changes.withColumn("_time_bucket", bucket)
-    inner = Window.partitionBy(*keys, "_time_bucket").orderBy(sequence)
-    staged = staged.withColumn("_next_inner", F.lead(sequence).over(inner))
-    firsts = staged.groupBy(*keys, "_time_bucket").agg(F.min(sequence).alias("_first"))
-    across = Window.partitionBy(*keys).orderBy("_time_bucket")
-    edges = firsts.select(*keys, "_time_bucket", F.lead("_first").over(across).alias("_next_bucket_first"))
-    joined = staged.join(edges, [*keys, "_time_bucket"], "left")
-    return joined.withColumn(next_name, F.coalesce("_next_inner", "_next_bucket_first")).drop(
-        "_time_bucket", "_next_inner", "_next_bucket_first")
+    return ranges.along(ranges.dealt(changes, keys, sequence), keys, sequence, following=next_name).drop(ranges.RANGE)
 
 
 def scd2_versions(changes: DataFrame, keys: Sequence[str], sequence: str, is_delete: str,
-                  payload: Sequence[str], start: str = "__START_AT", end: str = "__END_AT",
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  payload: Sequence[str], start: str = "__START_AT", end: str = "__END_AT") -> DataFrame:
     """Type 2 history: one row per version with ``[start, end)``; deletes close, never open.
 
     ``changes`` must hold non-NULL keys and sequences.  The successor is taken
@@ -102,7 +84,7 @@ def scd2_versions(changes: DataFrame, keys: Sequence[str], sequence: str, is_del
     a delete close the version in front of it.
     """
     collapsed = collapse_same_sequence(changes, keys, sequence, is_delete, payload)
-    linked = with_next_sequence(collapsed, keys, sequence, end, bucket_seconds)
+    linked = with_next_sequence(collapsed, keys, sequence, end)
     versions = linked.filter(~F.col(is_delete))
     return versions.select(*keys, *payload, F.col(sequence).alias(start), F.col(end))
 

@@ -156,7 +156,7 @@ def absence_type_scd1_incremental(spark: SparkSession, tables_dir: str, log: str
     # Rows with a NULL code stay in so that the log refuses their batch.
     timed = changes.filter(F.col("absence_creation_datetime").isNotNull() | F.col("absence_code").isNull()).select(
         "absence_code", *CHANGE_ORDER, "_week")
-    incremental.log_batches(spark, timed, "_week", ["absence_code"], log)
+    incremental.log_batches(spark, timed, "_week", ["absence_code"], log, "file_name")
     committed = incremental.logged_changes(spark, log, timed.drop("_week").schema)
     return cdc.latest_per_key(committed, ["absence_code"], CHANGE_ORDER).select(
         "absence_code", "absence_description", "absence_creation_datetime")

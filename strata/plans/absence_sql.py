@@ -103,3 +103,43 @@ SELECT file_name, MIN(file_mod_time) AS file_mod_time,
   COUNT(*) AS "rows"
 FROM absence_raw GROUP BY file_name
 """
+
+_LATEST_ABSENCES = f"""
+latest AS (
+  SELECT abs_identifier, abs_employee_badge, abst_identifier AS absence_code, start_at, end_at
+  FROM (SELECT *, {_service_ts('abs_date_from', 'abs_time_from')} AS start_at,
+               {_service_ts('abs_date_to', 'abs_time_to')} AS end_at FROM absence_raw WHERE abs_identifier IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY abs_identifier
+    ORDER BY file_mod_time DESC, file_name DESC, abs_employee_badge DESC NULLS LAST, abst_identifier DESC NULLS LAST,
+             start_at DESC NULLS LAST, end_at DESC NULLS LAST) = 1
+),
+periods AS (SELECT * FROM latest WHERE abs_employee_badge IS NOT NULL AND start_at < end_at)
+"""
+
+# Cuts each absence at the starts and ends of the others that meet it, and adds up the parts another one covers.
+ABSENCES_SHARING_TIME = f"""
+WITH {_LATEST_ABSENCES},
+meets AS (
+  SELECT a.*, greatest(a.start_at, b.start_at) AS b_from, least(a.end_at, b.end_at) AS b_to
+  FROM periods a JOIN periods b ON a.abs_employee_badge = b.abs_employee_badge AND a.abs_identifier <> b.abs_identifier
+    AND a.start_at < b.end_at AND b.start_at < a.end_at
+),
+reached AS (
+  SELECT *, max(b_to) OVER (PARTITION BY abs_identifier ORDER BY b_from, b_to
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to FROM meets
+)
+SELECT abs_employee_badge, abs_identifier, start_at, end_at,
+  CAST(sum(greatest(0, epoch(b_to) - epoch(greatest(b_from, coalesce(covered_to, b_from))))) AS BIGINT) AS overlap_seconds
+FROM reached GROUP BY ALL
+"""
+
+ABSENT_EMPLOYEES_PER_DAY = f"""
+WITH {_LATEST_ABSENCES},
+days AS (
+  SELECT *, unnest(generate_series(CAST(start_at AS DATE), CAST(end_at - INTERVAL 1 SECOND AS DATE), INTERVAL 1 DAY)) AS day
+  FROM periods
+)
+SELECT CAST(day AS DATE) AS absence_date, absence_code, count(DISTINCT abs_employee_badge) AS employees,
+  CAST(sum(epoch(least(end_at, day + INTERVAL 1 DAY)) - epoch(greatest(start_at, day))) AS BIGINT) AS absent_seconds
+FROM days GROUP BY ALL
+"""

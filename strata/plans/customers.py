@@ -21,6 +21,7 @@ from strata.operators.expectations import DROP, FAIL, WARN, Expectation, enforce
 from strata.functions.timezones import utc_date, utc_instant
 from strata.session import fresh_dir, run_clock
 from strata.streaming import changes as incremental
+from strata.streaming import history
 from strata.sources.tables import read_table
 
 CDC_TABLE = "customer_cdc"
@@ -75,14 +76,28 @@ def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
                       epoch_seconds_to_timestamp("timestamp").alias("timestamp_datetime"))
 
 
-def history_from_changes(changes: DataFrame) -> DataFrame:
-    """Type 2 history from clean changes; changes without a sequence take no part."""
-    sequenced = changes.filter(F.col("timestamp").isNotNull()).select(
+def sequenced_changes(changes: DataFrame) -> DataFrame:
+    """Clean changes as the history takes them; changes without a time take no part."""
+    return changes.filter(F.col("timestamp").isNotNull()).select(
         "customer_id", *PAYLOAD,
-        F.col("timestamp_datetime").alias("seq"),
+        epoch_seconds_to_timestamp("timestamp").alias("seq"),
         F.coalesce(is_delete(), F.lit(False)).alias("is_delete"),
     )
-    versions = cdc.scd2_versions(sequenced, ["customer_id"], "seq", "is_delete", PAYLOAD)
+
+
+def history_from_changes(changes: DataFrame) -> DataFrame:
+    """Type 2 history from clean changes in one pass."""
+    versions = cdc.scd2_versions(sequenced_changes(changes), ["customer_id"], "seq", "is_delete", PAYLOAD)
+    return versions.withColumn("timestamp_datetime", F.col("__START_AT")).select(*HISTORY_COLUMNS)
+
+
+#: How the stored history names its columns.
+HISTORY = history.Layout({"customer_id": "bigint"}, {c: "string" for c in PAYLOAD}, "seq", "is_delete")
+
+
+def stored_history(spark: SparkSession, table: str) -> DataFrame:
+    """The type 2 history kept at ``table``."""
+    versions = history.versions(spark, table, HISTORY, "__START_AT", "__END_AT")
     return versions.withColumn("timestamp_datetime", F.col("__START_AT")).select(*HISTORY_COLUMNS)
 
 
@@ -106,11 +121,11 @@ def customer_history_lookup(spark: SparkSession, tables_dir: str,
                             customer_ids: Iterable[int] = (42, 1000000)) -> DataFrame:
     """Every version of the chosen customers.
 
-    The key filter sits above the history's first aggregation on ``customer_id``,
-    so Catalyst pushes it down to the scan: only those keys' changes are read.
+    Only their changes are read, and changes without an id, which fail the run.
     """
-    ids = list(customer_ids)
-    return customer_history(spark, tables_dir).filter(F.col("customer_id").isin(ids))
+    chosen = F.col("customer_id").isin(list(customer_ids)) | F.col("customer_id").isNull()
+    raw = read_table(spark, tables_dir, CDC_TABLE).select(*CHANGE_COLUMNS, "source_file")
+    return history_from_changes(clean(raw.filter(chosen)))
 
 
 def customers_as_of(spark: SparkSession, tables_dir: str,
@@ -123,10 +138,12 @@ def customers_as_of(spark: SparkSession, tables_dir: str,
 def customer_scd2_incremental(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
     """Apply customer changes to the type 2 history in daily arrival batches (UTC day of landing).
 
-    Each batch is one commit to an append-only change log, deletes included,
-    and the history is derived from the committed changes.  So late changes
-    give the same history as one pass, and a NULL id stops its batch and all
-    later ones; missing operations and bad e-mails are dropped.
+    Each batch is one commit to an append-only change log, deletes included;
+    the stored history then takes up the new commits and rewrites only versions
+    that they touch.  A later run with the same ``log`` reads only files that no
+    earlier run committed.  Late changes give the same history as one pass, and a
+    NULL id stops its batch and all later ones; missing operations and bad
+    e-mails are dropped.
     """
     log = log or fresh_dir(spark, "customer-changes")
     raw = read_table(spark, tables_dir, CDC_TABLE)
@@ -136,10 +153,9 @@ def customer_scd2_incremental(spark: SparkSession, tables_dir: str, log: str | N
     changes = kept.select(
         "customer_id", epoch_seconds_to_timestamp("timestamp").alias("seq"),
         F.coalesce(is_delete(), F.lit(False)).alias("is_delete"), *PAYLOAD,
-        utc_date(utc_instant(raw, "file_mod_time")).alias("_day"))
-    incremental.log_batches(spark, changes, "_day", ["customer_id"], log)
-    committed = incremental.logged_changes(spark, log, changes.drop("_day").schema)
-    collapsed = cdc.collapse_same_sequence(committed, ["customer_id"], "seq", "is_delete", PAYLOAD)
-    linked = cdc.with_next_sequence(collapsed, ["customer_id"], "seq", "__END_AT", cdc.DEFAULT_BUCKET_SECONDS)
-    history = linked.filter(~F.col("is_delete")).withColumnRenamed("seq", "__START_AT")
-    return history.withColumn("timestamp_datetime", F.col("__START_AT")).select(*HISTORY_COLUMNS)
+        utc_date(utc_instant(raw, "file_mod_time")).alias("_day"), F.col("source_file").alias("_source"))
+    incremental.log_batches(spark, changes, "_day", ["customer_id"], log, "_source")
+    for run in incremental.unapplied_runs(spark, log, f"{log}/history"):
+        committed = incremental.logged_changes(spark, log, changes.drop("_day", "_source").schema, run)
+        history.apply(spark, committed, f"{log}/history", f"changes/batch-{run}", HISTORY)
+    return stored_history(spark, f"{log}/history")

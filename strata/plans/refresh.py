@@ -6,9 +6,9 @@ zone for audit stamps and an optional fixed run clock.  Bronze is appended
 incrementally (a rerun ingests only new files; an idle rerun writes nothing).
 Row-level silver layers are built only from bronze batches not yet processed
 (absence types, orders, order-line quality, customer changes and the event
-fan-out stream); the customer history, gold summaries and the small
-absence-type dimension are rebuilt whole, which keeps them independent of file
-arrival order and batching.  Every layer is Parquet,
+fan-out stream), and the customer history takes up only new changes; gold
+summaries and the small absence-type dimension are rebuilt whole, which keeps
+them independent of file arrival order and batching.  Every layer is Parquet,
 so any engine can read it.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ from strata.plans import absence, customers, order_quality, orders
 from strata.session import run_clock
 from strata.sources.landing import IngestFlow, read_bronze
 from strata.sources.schemas import FLAGGED_SALES, TYPED_ORDERS
-from strata.streaming import bronze
+from strata.streaming import bronze, history
+from strata.streaming.batches import pending as _pending
 from strata.streaming.publish import publish_stream
 
 log = logging.getLogger(__name__)
@@ -59,40 +61,17 @@ class RunReport:
     tables: dict[str, str] = field(default_factory=dict)
     ingested: list[dict] = field(default_factory=list)
     counts: dict[str, int] = field(default_factory=dict)
+    #: Tables that are read through a function of (spark, path) rather than as plain rows.
+    readers: dict[str, Callable[[SparkSession, str], DataFrame]] = field(default_factory=dict)
 
     def result(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_bronze(spark, self.tables[name])
+        return self.readers.get(name, read_bronze)(spark, self.tables[name])
 
 
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _batch_folders(spark: SparkSession, table: str) -> list[str]:
-    """Complete ``flow/batch-N`` folders of a table, in arrival order (a listing; no job).
-
-    Spark creates ``_SUCCESS`` last, so a folder that a failed write left behind does not count.
-    """
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for flow in fs.listStatus(jpath):
-        name = flow.getPath().getName()
-        if flow.isDirectory() and not name.startswith(("_", ".")):
-            out += [f"{name}/{b.getPath().getName()}" for b in fs.listStatus(flow.getPath())
-                    if b.isDirectory() and b.getPath().getName().startswith("batch-")
-                    and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(b.getPath(), "_SUCCESS"))]
-    return sorted(out, key=lambda rel: (rel.split("/")[1], rel))
-
-
-def _pending(spark: SparkSession, source: str, done: str) -> list[str]:
-    """Batch folders of ``source`` that have no counterpart under ``done`` yet."""
-    finished = set(_batch_folders(spark, done))
-    return [rel for rel in _batch_folders(spark, source) if rel not in finished]
-
-
 def _ingest(spark: SparkSession, flow: IngestFlow, settings: RunSettings, table: str, report: RunReport) -> str:
     path = settings.table(table)
     report.ingested += flow.run(spark, path, settings.checkpoint(table))
@@ -300,17 +279,20 @@ def customer_history_refresh(spark: SparkSession, settings: RunSettings) -> RunR
         for k, v in rules.violations.items():
             report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
         _write(kept.withColumn("timestamp_datetime", F.timestamp_seconds("timestamp")), f"{clean_path}/{rel}")
-    # ... then derive the type 2 history from all clean changes, whatever order they came in.
+    # ... then bring the type 2 history up to date with the batches it has not seen.
     report.tables["customers_bronze_clean"] = clean_path
-    changes = read_bronze(spark, clean_path)
-    report.counts["changes_without_time"] = changes.filter(F.col("timestamp").isNull()).count()
-    _write(customers.history_from_changes(changes), settings.table("customers_history_snapshot"))
-    stored = spark.read.parquet(settings.table("customers_history_snapshot"))
+    report.counts["changes_without_time"] = read_bronze(spark, clean_path).filter(F.col("timestamp").isNull()).count()
+    history_path = settings.table("customers_history")
+    for rel in _pending(spark, clean_path, history_path):
+        changes = customers.sequenced_changes(spark.read.parquet(f"{clean_path}/{rel}"))
+        history.apply(spark, changes, history_path, rel, customers.HISTORY)
+    report.tables["customers_history"] = history_path
+    report.readers["customers_history"] = customers.stored_history
+    stored = customers.stored_history(spark, history_path)
     _write(cdc.open_versions(stored).withColumn("updated_at", run_clock(spark, settings.clock)),
            settings.table("current_customers"))
     _write(cdc.closed_latest_versions(stored, ["customer_id"], ["name", "address", "city", "state", "zip_code"]),
            settings.table("removed_customers"))
-    report.tables["customers_history"] = settings.table("customers_history_snapshot")
     for name in ("current_customers", "removed_customers"):
         report.tables[name] = settings.table(name)
     return report

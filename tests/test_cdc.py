@@ -86,8 +86,10 @@ def test_type1_late_older_change_never_wins(spark):
 def test_successor_search_matches_a_plain_window_for_a_hot_key(spark):
     rng = random.Random(3)
     rows = [(1 if rng.random() < 0.6 else rng.randint(2, 20), ts(rng.randint(0, 10 ** 6))) for _ in range(3000)]
-    df = spark.createDataFrame(rows, "id long, seq timestamp").dropDuplicates()
-    split = cdc.with_next_sequence(df, ["id"], "seq", "nxt", bucket_seconds=3600)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    df = session.createDataFrame(rows, "id long, seq timestamp").dropDuplicates()
+    split = cdc.with_next_sequence(df, ["id"], "seq", "nxt")
     plain = df.withColumn("nxt", F.lead("seq").over(Window.partitionBy("id").orderBy("seq")))
     assert sorted(split.collect()) == sorted(plain.collect())
 

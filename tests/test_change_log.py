@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import orders, refresh
+from strata.plans import customers, orders, refresh
 from strata.session import fresh_dir
 from strata.sources.landing import csv_reader
 from strata.streaming import changes
@@ -46,3 +48,37 @@ def test_approximate_order_counts_are_close_in_every_group(spark, sf001):
         orders.daily_scorecard_approx(spark, sf001), ["order_date", "subsidiary_id"])
     assert both.count() > 0
     assert both.where(F.abs(F.col("n") - F.col("order_count_approx")) > 0.05 * F.col("n")).count() == 0
+
+
+def customer_feed(rows):
+    """(id, operation, time, name, file, landing day) as feed columns."""
+    return [(i, op, t, name, "a@b.org", "x", "y", "z", "1", file, dt.datetime(2024, 1, day)) for
+            i, op, t, name, file, day in rows]
+
+
+CUSTOMER_SCHEMA = ("customer_id long, operation string, timestamp long, name string, email string, address string, "
+                   "city string, state string, zip_code string, source_file string, file_mod_time timestamp")
+
+
+def test_late_files_of_a_committed_day_reach_the_history_and_old_files_are_not_read_again(spark):
+    early = customer_feed([(1, "APPEND", 100, "first", "a", 1), (1, "UPDATE", 300, "third", "a", 1),
+                           (2, "APPEND", 100, "alone", "b", 1), (3, "APPEND", 50, "gone", "b", 2)])
+    late = customer_feed([(1, "UPDATE", 200, "second", "late", 1), (3, "DELETE", 60, None, "c", 2),
+                          (1, "UPDATE", 300, "wins a tie", "c", 3)])
+    log = fresh_dir(spark, "late-files")
+
+    def run(rows, folder_log):
+        folder = fresh_dir(spark, "feed")
+        spark.createDataFrame(rows, CUSTOMER_SCHEMA).write.parquet(f"{folder}/customer_cdc.parquet")
+        return sorted(map(tuple, customers.customer_scd2_incremental(spark, folder, folder_log).collect()), key=str)
+
+    run(early, log)
+    both = run(early + late, log)
+    assert both == run(early + late, None)
+    assert [r[1] for r in both if r[0] == 1] == ["first", "second", "wins a tie"]
+    assert run(early + late, log) == both
+    # Seven changes were logged once each; customer 2, whom the second run did not touch, was written once.
+    assert changes.logged_changes(spark, log, "customer_id long").count() == 7
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{log}/history")
+    assert written.where("customer_id = 2").count() == 1
+    assert written.where("customer_id = 1").count() == 5

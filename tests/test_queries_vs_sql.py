@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from strata.operators.expectations import ExpectationFailed
-from strata.plans import absence, absence_sql, customers, customers_sql, multiplex, multiplex_sql
+from strata.plans import absence, absence_periods, absence_sql, customers, customers_sql, multiplex, multiplex_sql
 from strata.plans import order_quality, order_quality_sql, orders, orders_sql, quality_report, quality_report_sql
 
 CLOCK = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -23,6 +23,8 @@ CASES = [
     (absence.service_clock, absence_sql.SERVICE_CLOCKS, ()),
     (absence.service_timestamps, absence_sql.SERVICE_TIMESTAMPS, ()),
     (absence.local_time_stamps, absence_sql.FILE_TIMES_IN_VANCOUVER, ()),
+    (absence_periods.absence_overlaps, absence_sql.ABSENCES_SHARING_TIME, ()),
+    (absence_periods.absence_daily_headcount, absence_sql.ABSENT_EMPLOYEES_PER_DAY, ()),
     (orders.orders_silver, orders_sql.SILVER_ORDER_LINES, ()),
     (orders.daily_scorecard, orders_sql.DAILY_SUBSIDIARY_SCORECARD, ()),
     (orders.product_performance, orders_sql.PRODUCT_UNITS_AND_REVENUE, ()),
