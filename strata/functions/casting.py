@@ -18,7 +18,7 @@ def _c(col: str | Column) -> Column:
 def to_int_strict(text: str | Column) -> Column:
     """INT from an optional minus sign and ASCII digits only; anything else, or overflow, is NULL."""
     s = _c(text)
-    return F.when(s.rlike("^-?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^-?[0-9]+\z"), s.try_cast("int"))
 
 
 def to_double(text: str | Column) -> Column:
@@ -29,10 +29,10 @@ def to_double(text: str | Column) -> Column:
 def to_date_ymd(text: str | Column) -> Column:
     """DATE from ``yyyy-MM-dd`` only; impossible dates and other layouts are NULL."""
     s = _c(text)
-    return F.when(s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-_TS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?$"
+_TS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})Z?\z"
 
 
 def to_utc_timestamp_text(text: str | Column) -> Column:

@@ -42,6 +42,15 @@ def decode(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def malformed(envelopes: DataFrame) -> DataFrame:
+    """Envelopes whose value is no valid JSON, with its bytes as landed."""
+    lineage = [c for c in ("source_file", "file_mod_time") if c in envelopes.columns]
+    return envelopes.select(
+        F.col("key").cast("string").alias("event_id"), F.col("value").alias("raw_value"),
+        F.col("topic").alias("event_group"), F.col("partition").cast("string").alias("partition"),
+        F.col("offset").cast("string").alias("offset"), *lineage)
+
+
 def field(name: str, type_: str = "string", payload: str = PAYLOAD) -> Column:
     """A payload field by exact JSON name; missing or JSON null gives NULL."""
     return F.variant_get(F.col(payload), f"$.{name}", type_)

@@ -143,3 +143,15 @@ SELECT CAST(day AS DATE) AS absence_date, absence_code, count(DISTINCT abs_emplo
   CAST(sum(epoch(least(end_at, day + INTERVAL 1 DAY)) - epoch(greatest(start_at, day))) AS BIGINT) AS absent_seconds
 FROM days GROUP BY ALL
 """
+
+ABSENCES_WITH_TYPE_KEYS = f"""
+WITH {_SCD1.strip()},
+{_LATEST_ABSENCES},
+types AS (
+  SELECT absence_code, CAST(row_number() OVER (ORDER BY absence_creation_datetime, absence_code) AS INTEGER) AS absence_type_key
+  FROM scd1
+)
+SELECT abs_identifier, abs_employee_badge, absence_code, absence_type_key, start_at, end_at,
+  CAST(epoch(end_at) - epoch(start_at) AS BIGINT) AS duration_seconds
+FROM latest LEFT JOIN types USING (absence_code)
+"""

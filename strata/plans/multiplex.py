@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact, ratio, round_money
+from strata.functions.numeric import beyond, exact, joined, ratio, round_money
 from strata.functions.timezones import utc_instant
 from strata.operators import envelopes as E
 from strata.sources.tables import read_table
@@ -56,14 +56,16 @@ def summarise_campaigns(silver: DataFrame) -> DataFrame:
         F.sum("clicks").alias("total_clicks"),
         F.sum("conversions").alias("total_conversions"),
         F.sum(exact("spend_usd")).alias("spend"),
+        F.sum(beyond("spend_usd")).alias("spend_beyond"),
     )
     return sums.select(
         "campaign_id", "subsidiary_id", "channel", "total_events", "total_impressions", "total_clicks",
         "total_conversions",
-        round_money("spend").alias("total_spend_usd"),
+        joined(round_money("spend"), "spend_beyond").alias("total_spend_usd"),
         ratio("total_clicks", "total_impressions", 2, 100).alias("ctr_percentage"),
         ratio("total_conversions", "total_clicks", 2, 100).alias("conversion_rate_percentage"),
-        ratio("spend", "total_conversions").alias("cost_per_conversion"),
+        joined(ratio("spend", "total_conversions"),
+               F.try_divide("spend_beyond", "total_conversions")).alias("cost_per_conversion"),
     )
 
 

@@ -13,9 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import SKETCH_BITS, exact, ratio, round_money
+from strata.functions.numeric import SKETCH_BITS, money_mean, money_sum, ratio
 from strata.functions.casting import to_date_ymd, to_double, to_int_strict, to_utc_timestamp_text
 from strata.operators import quality as Q
+from strata.operators.backfill import fill_from_group
 from strata.session import run_clock
 from strata.sources.schemas import TYPED_SALES
 from strata.sources.tables import read_table, table_path
@@ -109,9 +110,9 @@ def summarise_sales(lines: DataFrame, refreshed_at) -> DataFrame:
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("qty").cast("bigint").alias("total_quantity_sold"),
-        round_money(F.sum(exact("total_amount"))).alias("total_revenue"),
-        ratio(F.sum(exact("total_amount")), F.count("total_amount")).alias("avg_order_value"),
-        ratio(F.sum(exact("discount_pct")), F.count("discount_pct")).alias("avg_discount_pct"),
+        money_sum("total_amount").alias("total_revenue"),
+        money_mean("total_amount").alias("avg_order_value"),
+        money_mean("discount_pct").alias("avg_discount_pct"),
         F.min("order_date").alias("earliest_order_date"),
         F.max("order_date").alias("latest_order_date"),
     ).withColumn("last_refreshed_at", refreshed_at)
@@ -264,3 +265,26 @@ def rescued_data_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     out = rescue_untypable(raw.drop("file_mod_time"), typed)
     return out.select(*[f.name for f in TYPED_SALES.fields], "_rescued_data")
+
+
+def backfilled_sales(raw: DataFrame) -> DataFrame:
+    """Raw lines that lack their subsidiary or customer, filled from other lines of their order.
+
+    All business columns stay.  ``is_complete`` tells which lines then have their
+    subsidiary, customer and SKU.
+    """
+    filled = fill_from_group(raw, "order_id", ["subsidiary_id", "customer_id"])
+    return filled.withColumn("is_complete", F.col("subsidiary_id").isNotNull() & F.col("customer_id").isNotNull()
+                             & F.col("sku").isNotNull())
+
+
+def still_incomplete(backfilled: DataFrame) -> DataFrame:
+    """The lines a backfill could not complete, as entries of the remediation queue."""
+    flagged = Q.flag(type_sales(backfilled.filter(~F.col("is_complete"))))
+    return Q.remediation(Q.quarantined_rows(flagged))
+
+
+def order_key_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that lacked a key, with what their orders know of it."""
+    return backfilled_sales(read_table(spark, tables_dir, RAW_SALES_TABLE)).select(
+        "order_id", "subsidiary_id", "customer_id", "sku", "source_file", "is_complete")

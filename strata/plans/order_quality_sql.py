@@ -188,3 +188,19 @@ FROM flagged GROUP BY source_file
 """
 
 REPLAYED_FLAGS = f"WITH {TYPED_SALES} SELECT order_id, source_file, is_quarantined, quarantine_reason FROM flagged"
+
+_ORDER_KEYS = """
+SELECT order_id, min(subsidiary_id) AS subsidiary, count(DISTINCT subsidiary_id) AS subsidiaries,
+  min(customer_id) AS customer, count(DISTINCT customer_id) AS customers
+FROM txn_feed GROUP BY order_id
+"""
+
+SALES_LINES_WITH_BACKFILLED_KEYS = f"""
+WITH filled AS (
+  SELECT t.order_id, coalesce(subsidiary_id, CASE WHEN subsidiaries = 1 THEN subsidiary END) AS subsidiary_id,
+    coalesce(customer_id, CASE WHEN customers = 1 THEN customer END) AS customer_id, sku, source_file
+  FROM txn_feed t LEFT JOIN ({_ORDER_KEYS}) o ON t.order_id = o.order_id
+  WHERE subsidiary_id IS NULL OR customer_id IS NULL
+)
+SELECT *, subsidiary_id IS NOT NULL AND customer_id IS NOT NULL AND sku IS NOT NULL AS is_complete FROM filled
+"""

@@ -18,6 +18,7 @@ import datetime as _dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from strata.operators import cdc
 from strata.operators import envelopes as E
 from strata.operators import quality as Q
 from strata.operators.expectations import check, enforce, validated_view
-from strata.plans import absence, customers, order_quality, orders
+from strata.plans import absence, absence_facts, customers, order_quality, orders
 from strata.session import run_clock
 from strata.sources.landing import IngestFlow, read_bronze
 from strata.sources.schemas import FLAGGED_SALES, TYPED_ORDERS
@@ -109,11 +110,27 @@ def absence_type_dimension_refresh(spark: SparkSession, settings: RunSettings) -
 def absence_bronze_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Employee-absence XML → append-only bronze with file name and load stamps."""
     report = RunReport("absence_bronze_ingest")
-    flow = bronze.absence_flow(spark, settings.landing("absence"), settings.clock, settings.zone)
+    flow = bronze.absence_flow(spark, settings.landing("absence"), settings.clock, settings.zone, with_mod_time=True)
     _ingest(spark, flow, settings, "absence_raw", report)
     return report
 
 
+def employee_absence_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
+    """Absence and absence-type XML → bronze → one row per absence, published with the dimension of its types."""
+    report = absence_bronze_refresh(spark, settings)
+    report.job = "employee_absence_refresh"
+    types = bronze.absence_type_flow(spark, settings.landing("absence_type"), settings.clock, settings.zone,
+                                     with_mod_time=True)
+    _ingest(spark, types, settings, "absence_type_raw", report)
+    output = settings.table("employee_absences")
+    report.counts.update(absence_facts.refresh(spark, report.tables["absence_raw"], report.tables["absence_type_raw"],
+                                               output))
+    for name in (absence_facts.FACTS, absence_facts.TYPES):
+        report.tables[name] = output
+        report.readers[name] = partial(absence_facts.read_published, table=name)
+    return report
+
+
 def orders_multi_feed_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Three order feeds → one bronze table → typed, checked silver → daily scorecard and product summary."""
     report = RunReport("orders_multi_feed_refresh")
@@ -302,6 +319,7 @@ def customer_history_refresh(spark: SparkSession, settings: RunSettings) -> RunR
 JOBS = {
     "absence_type_dimension_refresh": absence_type_dimension_refresh,
     "absence_bronze_ingest": absence_bronze_refresh,
+    "employee_absence_refresh": employee_absence_refresh,
     "orders_multi_feed_refresh": orders_multi_feed_refresh,
     "order_quality_refresh": order_quality_refresh,
     "business_events_multiplex_refresh": business_events_multiplex_refresh,

@@ -143,6 +143,10 @@ def csv_reader(columns: Sequence[str], name_column: str = "source_file", with_mo
                            if extra else F.lit(None).cast("string"))
                 cols.append(F.when(rescued != "{}", rescued).alias(rescue_column))
             parts.append(raw.select(*cols, *_lineage(name_column, with_mod_time)))
+        if not parts:  # files without even a header hold no rows
+            empty = spark.read.schema(StructType([StructField(c, StringType()) for c in columns])).csv(paths)
+            rescued = [F.lit(None).cast("string").alias(rescue_column)] if rescue_column else []
+            return empty.select(*columns, *rescued, *_lineage(name_column, with_mod_time)).limit(0)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -184,6 +188,15 @@ def discover_json_schema(spark: SparkSession, landing: str, glob: str = "*") ->
 # ---------------------------------------------------------------------------
 # Flows and tables.
 
+@dataclass(frozen=True)
+class Quarantine:
+    """Where a flow puts rows that its table can't take, which rows these are, and what is kept of them."""
+
+    table: str
+    unfit: Callable[[], Column]
+    transform: Callable[[DataFrame], DataFrame]
+
+
 @dataclass
 class IngestFlow:
     """One named flow from one landing folder into a bronze table."""
@@ -194,6 +207,7 @@ class IngestFlow:
     glob: str = "*"
     transform: Callable[[DataFrame], DataFrame] | None = None
     max_files_per_batch: int = MAX_FILES_PER_BATCH
+    quarantine: Quarantine | None = None
     batches: list[dict] = field(default_factory=list)
 
     def listing(self, spark: SparkSession) -> DataFrame:
@@ -202,6 +216,16 @@ class IngestFlow:
                 .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", self.max_files_per_batch)
                 .option("maxFileAge", KEEP_FILES_SEEN_FOR).load(self.landing).select("path"))
 
+    def _set_aside(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Write a batch's unfit rows to the quarantine table and return the others.
+
+        A batch without unfit rows writes an empty folder, which replaces what a stopped attempt may have left.
+        """
+        unfit = F.coalesce(self.quarantine.unfit(), F.lit(False))
+        self.quarantine.transform(rows.filter(unfit)).write.mode("overwrite").parquet(
+            f"{self.quarantine.table.rstrip('/')}/{folder}")
+        return rows.filter(~unfit)
+
     def run(self, spark: SparkSession, table: str, checkpoint: str) -> list[dict]:
         """Ingest every file not yet ingested by this flow, then stop."""
         done: list[dict] = []
@@ -211,9 +235,12 @@ class IngestFlow:
             if not paths:
                 return
             rows = self.reader(spark, paths)
+            folder = f"{self.name}/batch-{batch_id:09d}"
+            if self.quarantine is not None:
+                rows = self._set_aside(rows, folder)
             if self.transform is not None:
                 rows = self.transform(rows)
-            target = f"{table.rstrip('/')}/{self.name}/batch-{batch_id:09d}"
+            target = f"{table.rstrip('/')}/{folder}"
             rows.write.mode("overwrite").parquet(target)
             done.append({"flow": self.name, "batch": batch_id, "files": len(paths), "path": target})
             log.info("flow %s batch %d: %d file(s) → %s", self.name, batch_id, len(paths), target)

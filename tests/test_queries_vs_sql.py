@@ -44,6 +44,7 @@ CASES = [
     (order_quality.rows_per_file, order_quality_sql.RECORDS_PER_FILE, ()),
     (order_quality.remediation_backlog, order_quality_sql.REMEDIATION_BACKLOG_COUNTS, ()),
     (order_quality.file_quality_profile, order_quality_sql.FILE_QUALITY_COUNTS, ()),
+    (order_quality.order_key_backfill, order_quality_sql.SALES_LINES_WITH_BACKFILLED_KEYS, ()),
     (quality_report.expectation_report, quality_report_sql.RULE_VIOLATION_COUNTS, ()),
     (multiplex.marketing_intermediate, multiplex_sql.MARKETING_FIELDS, ()),
     (multiplex.logistics_intermediate, multiplex_sql.LOGISTICS_FIELDS, ()),
