@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import SKETCH_BITS, money_mean, money_sum, ratio
 from strata.functions.casting import to_date_ymd, to_double, to_int_strict, to_utc_timestamp_text
+from strata.functions.timezones import utc_date, utc_instant
 from strata.operators import quality as Q
 from strata.operators.backfill import fill_from_group
 from strata.session import run_clock
@@ -141,9 +142,8 @@ def sales_analytics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dq_monitoring(spark: SparkSession, tables_dir: str, clock: _dt.datetime | None = None) -> DataFrame:
+def summarise_quality(flagged: DataFrame, refreshed_at) -> DataFrame:
     """Per order date (NULL is a group): checked, quarantined and valid lines and the rate."""
-    flagged = flagged_sales(spark, tables_dir)
     return flagged.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(F.col("is_quarantined")).alias("quarantined_records"),
@@ -151,26 +151,32 @@ def dq_monitoring(spark: SparkSession, tables_dir: str, clock: _dt.datetime | No
         "order_date", "total_records", "quarantined_records",
         (F.col("total_records") - F.col("quarantined_records")).alias("valid_records"),
         ratio("quarantined_records", "total_records", 2, 100).alias("quarantine_rate_pct"),
-        run_clock(spark, clock).alias("last_refreshed_at"),
+        refreshed_at.alias("last_refreshed_at"),
     )
 
 
-def dq_rule_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dq_monitoring(spark: SparkSession, tables_dir: str, clock: _dt.datetime | None = None) -> DataFrame:
+    """Daily quality monitor over all order lines."""
+    return summarise_quality(flagged_sales(spark, tables_dir), run_clock(spark, clock))
+
+
+def rank_failures(quarantined: DataFrame) -> DataFrame:
     """Failure messages ranked by how many quarantined lines carry them.
 
-    Each quarantined line contributes one row per failed rule; the six-row
-    result is ranked with a window over a single tiny partition.
+    Each line contributes one row per failed rule; the result of a few rows is
+    ranked with a window over a single tiny partition.
     """
-    rules = Q.sales_rules()
-    typed = typed_sales(spark, tables_dir)
-    failed = typed.select(F.explode(F.array_compact(F.array(
-        *[F.when(~r.ok(), F.lit(r.message)) for r in rules]))).alias("rule_name"))
+    failed = quarantined.select(F.explode(F.split("quarantine_reason", Q.REASON_SEPARATOR)).alias("rule_name"))
     counts = failed.groupBy("rule_name").agg(F.count(F.lit(1)).alias("violations"))
-    from pyspark.sql import Window
     rank = Window.orderBy(F.col("violations").desc(), F.col("rule_name").asc())
     return counts.select(F.row_number().over(rank).cast("int").alias("position"), "rule_name", "violations")
 
 
+def dq_rule_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality rules that most order lines fail."""
+    return rank_failures(quarantined_sales(spark, tables_dir))
+
+
 def rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records contributed by each landed file of the raw order-line table."""
     raw = read_table(spark, tables_dir, RAW_SALES_TABLE)
@@ -288,3 +294,20 @@ def order_key_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that lacked a key, with what their orders know of it."""
     return backfilled_sales(read_table(spark, tables_dir, RAW_SALES_TABLE)).select(
         "order_id", "subsidiary_id", "customer_id", "sku", "source_file", "is_complete")
+
+
+def late_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines landed per subsidiary and UTC day, and how many came over 1, 7 and 30 days after their order time.
+
+    Lines whose order time can't be read count as landed but never as late.
+    """
+    raw = read_table(spark, tables_dir, RAW_SALES_TABLE)
+    landed = utc_instant(raw, "file_mod_time")
+    lag = F.unix_micros(landed) - F.unix_micros(to_utc_timestamp_text("order_timestamp"))
+
+    def late(days: int) -> Column:
+        return F.count_if(lag > days * 86_400_000_000)
+
+    return raw.groupBy("subsidiary_id", utc_date(landed).alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("lines_landed"), late(1).alias("late_over_1_day"), late(7).alias("late_over_7_days"),
+        late(30).alias("late_over_30_days"))

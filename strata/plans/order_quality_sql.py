@@ -204,3 +204,17 @@ WITH filled AS (
 )
 SELECT *, subsidiary_id IS NOT NULL AND customer_id IS NOT NULL AND sku IS NOT NULL AS is_complete FROM filled
 """
+
+LATE_LINES_PER_SUBSIDIARY_AND_DAY = """
+WITH lines AS (
+  SELECT subsidiary_id, CAST(file_mod_time AS DATE) AS landing_day,
+    epoch(file_mod_time) - epoch(CASE WHEN regexp_full_match(order_timestamp,
+        '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?')
+      THEN try_strptime(substr(order_timestamp, 1, 10) || ' ' || substr(order_timestamp, 12, 8), '%Y-%m-%d %H:%M:%S')
+      END) AS lag
+  FROM txn_feed
+)
+SELECT subsidiary_id, landing_day, COUNT(*) AS lines_landed, COUNT(*) FILTER (WHERE lag > 86400) AS late_over_1_day,
+  COUNT(*) FILTER (WHERE lag > 7 * 86400) AS late_over_7_days, COUNT(*) FILTER (WHERE lag > 30 * 86400) AS late_over_30_days
+FROM lines GROUP BY ALL
+"""

@@ -51,3 +51,18 @@ SELECT feed, landing_date, COUNT(*) AS lines,
   COUNT(*) FILTER (WHERE lag > 30 * 86400) AS late_over_30d
 FROM lines GROUP BY ALL
 """
+
+# Every landing day against all lines up to it, and all lines before it.
+SCORECARD_ROWS_CHANGED_BY_LATE_LINES = f"""
+WITH {_SILVER.replace("coupon_code\n", "coupon_code, CAST(file_mod_time AS DATE) AS landing_day").strip()},
+dated AS (SELECT * FROM silver WHERE order_date IS NOT NULL),
+touched AS (SELECT DISTINCT landing_day AS day, order_date, subsidiary_id FROM dated)
+SELECT t.day AS landing_day, t.order_date, t.subsidiary_id,
+  COUNT(DISTINCT order_id) FILTER (WHERE landing_day < t.day) AS orders_before, COUNT(DISTINCT order_id) AS orders_after,
+  CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(38,10))) FILTER (WHERE landing_day < t.day), 2) AS DOUBLE) AS revenue_before,
+  CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(38,10))), 2) AS DOUBLE) AS revenue_after,
+  CAST(SUM(qty) FILTER (WHERE landing_day < t.day) AS BIGINT) AS units_before, CAST(SUM(qty) AS BIGINT) AS units_after
+FROM touched t JOIN dated d ON d.order_date = t.order_date AND d.subsidiary_id IS NOT DISTINCT FROM t.subsidiary_id
+  AND d.landing_day <= t.day
+GROUP BY ALL HAVING MIN(landing_day) < t.day
+"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,8 @@ from strata.operators import cdc
 from strata.operators import envelopes as E
 from strata.operators import quality as Q
 from strata.operators.expectations import check, enforce, validated_view
-from strata.plans import absence, absence_facts, customers, order_quality, orders
-from strata.session import run_clock
+from strata.plans import absence, absence_facts, customers, order_quality, orders, scorecard
+from strata.session import run_clock, start_clock
 from strata.sources.landing import IngestFlow, read_bronze
 from strata.sources.schemas import FLAGGED_SALES, TYPED_ORDERS
 from strata.streaming import bronze, history
@@ -46,6 +46,10 @@ class RunSettings:
     zone: str = DEFAULT_LOCAL_ZONE
     clock: _dt.datetime | None = None
 
+    def started(self, spark: SparkSession) -> "RunSettings":
+        """The same settings with the run clock fixed, so that all tables of a run carry one time."""
+        return replace(self, clock=start_clock(spark, self.clock))
+
     def table(self, name: str) -> str:
         return f"{self.output_root.rstrip('/')}/tables/{name}"
 
@@ -82,7 +86,7 @@ def _ingest(spark: SparkSession, flow: IngestFlow, settings: RunSettings, table:
 
 def absence_type_dimension_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Absence-type XML → bronze → cleaned changes → type 1 table → dimension."""
-    report = RunReport("absence_type_dimension_refresh")
+    report, settings = RunReport("absence_type_dimension_refresh"), settings.started(spark)
     flow = bronze.absence_type_flow(spark, settings.landing("absence_type"), settings.clock, settings.zone,
                                     with_mod_time=True)
     raw_path = _ingest(spark, flow, settings, "absence_type_raw", report)
@@ -109,7 +113,7 @@ def absence_type_dimension_refresh(spark: SparkSession, settings: RunSettings) -
 
 def absence_bronze_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Employee-absence XML → append-only bronze with file name and load stamps."""
-    report = RunReport("absence_bronze_ingest")
+    report, settings = RunReport("absence_bronze_ingest"), settings.started(spark)
     flow = bronze.absence_flow(spark, settings.landing("absence"), settings.clock, settings.zone, with_mod_time=True)
     _ingest(spark, flow, settings, "absence_raw", report)
     return report
@@ -117,6 +121,7 @@ def absence_bronze_refresh(spark: SparkSession, settings: RunSettings) -> RunRep
 
 def employee_absence_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Absence and absence-type XML → bronze → one row per absence, published with the dimension of its types."""
+    settings = settings.started(spark)
     report = absence_bronze_refresh(spark, settings)
     report.job = "employee_absence_refresh"
     types = bronze.absence_type_flow(spark, settings.landing("absence_type"), settings.clock, settings.zone,
@@ -148,11 +153,18 @@ def orders_multi_feed_refresh(spark: SparkSession, settings: RunSettings) -> Run
             report.counts[f"violations.{k}"] = report.counts.get(f"violations.{k}", 0) + v
         _write(silver.to(TYPED_ORDERS), f"{silver_path}/{rel}")
     report.tables["orders_silver"] = silver_path
-    stored = read_bronze(spark, silver_path, TYPED_ORDERS)
-    _write(orders.scorecard(stored), settings.table("daily_scorecard"))
-    _write(orders.product_summary(stored), settings.table("product_performance"))
-    report.tables["daily_scorecard"] = settings.table("daily_scorecard")
-    report.tables["product_performance"] = settings.table("product_performance")
+    # What each batch adds to the scorecard is stored once, so old order lines are not read for it again.
+    parts_path = settings.table("scorecard_parts")
+    for rel in _pending(spark, path, parts_path):
+        _write(scorecard.scorecard_part(spark.read.parquet(f"{path}/{rel}")), f"{parts_path}/{rel}")
+    report.tables["scorecard_parts"] = parts_path
+    parts = read_bronze(spark, parts_path)
+    gold = {"daily_scorecard": scorecard.scorecard_from_parts(parts),
+            "scorecard_restatements": scorecard.restatements(parts),
+            "product_performance": orders.product_summary(read_bronze(spark, silver_path, TYPED_ORDERS))}
+    for name, df in gold.items():
+        _write(df, settings.table(name))
+        report.tables[name] = settings.table(name)
     return report
 
 
@@ -164,7 +176,7 @@ def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunRepo
     its own batch folder; the gold reports are rebuilt from the flagged and
     curated layers.
     """
-    report = RunReport("order_quality_refresh")
+    report, settings = RunReport("order_quality_refresh"), settings.started(spark)
     raw_path = _ingest(spark, bronze.sales_flow(settings.landing("store_sales")), settings, "sales_bronze_raw", report)
     clock = run_clock(spark, settings.clock)
     rules = Q.sales_rules()
@@ -196,8 +208,8 @@ def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunRepo
     valid = read_bronze(spark, settings.table("sales_silver_valid"))
     gold = {
         "sales_analytics": order_quality.summarise_sales(valid, clock),
-        "sales_dq_rule_breakdown": _rule_breakdown(Q.quarantined_rows(flagged)),
-        "sales_dq_monitoring": _monitoring(flagged, clock),
+        "sales_dq_rule_breakdown": order_quality.rank_failures(Q.quarantined_rows(flagged)),
+        "sales_dq_monitoring": order_quality.summarise_quality(flagged, clock),
     }
     for name, df in gold.items():
         _write(df, settings.table(name))
@@ -205,28 +217,6 @@ def order_quality_refresh(spark: SparkSession, settings: RunSettings) -> RunRepo
     return report
 
 
-def _rule_breakdown(quarantined: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-
-    failed = quarantined.select(F.explode(F.split("quarantine_reason", Q.REASON_SEPARATOR)).alias("rule_name"))
-    counts = failed.groupBy("rule_name").agg(F.count(F.lit(1)).alias("violations"))
-    rank = Window.orderBy(F.col("violations").desc(), F.col("rule_name").asc())
-    return counts.select(F.row_number().over(rank).cast("int").alias("position"), "rule_name", "violations")
-
-
-def _monitoring(flagged: DataFrame, clock) -> DataFrame:
-    from strata.functions.numeric import ratio
-
-    per_day = flagged.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(F.col("is_quarantined")).alias("quarantined_records"))
-    return per_day.select(
-        "order_date", "total_records", "quarantined_records",
-        (F.col("total_records") - F.col("quarantined_records")).alias("valid_records"),
-        ratio("quarantined_records", "total_records", 2, 100).alias("quarantine_rate_pct"),
-        clock.alias("last_refreshed_at"))
-
-
 #: Tables the multiplex fan-out fills from each bronze micro-batch.
 _ROUTED_OUTPUTS = {
     "marketing_intermediate": E.MARKETING_ROUTE.extract,
@@ -285,7 +275,7 @@ def business_events_multiplex_refresh(spark: SparkSession, settings: RunSettings
 
 def customer_history_refresh(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Customer change JSON → bronze → validated changes → type 2 history → current and removed customers."""
-    report = RunReport("customer_history_refresh")
+    report, settings = RunReport("customer_history_refresh"), settings.started(spark)
     flow = bronze.customer_flow(spark, settings.landing("customers"), settings.clock,
                                 schema_path=settings.checkpoint("customers_schema"))
     raw_path = _ingest(spark, flow, settings, "customers_bronze_raw", report)

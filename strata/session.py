@@ -51,6 +51,11 @@ def run_clock(spark: SparkSession, clock: _dt.datetime | str | None = None) -> C
     return F.timestamp_micros(F.lit(micros))
 
 
+def start_clock(spark: SparkSession, clock: _dt.datetime | str | None = None) -> _dt.datetime | str:
+    """The run clock to pass to every query of one run: as given, as set for the session, or now."""
+    return clock or spark.conf.get(CLOCK_CONF, None) or _dt.datetime.now(_dt.timezone.utc)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

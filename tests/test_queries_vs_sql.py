@@ -8,7 +8,7 @@ import pytest
 
 from strata.operators.expectations import ExpectationFailed
 from strata.plans import absence, absence_periods, absence_sql, customers, customers_sql, multiplex, multiplex_sql
-from strata.plans import order_quality, order_quality_sql, orders, orders_sql, quality_report, quality_report_sql
+from strata.plans import order_quality, order_quality_sql, orders, orders_sql, quality_report, quality_report_sql, scorecard
 
 CLOCK = dt.datetime(2026, 3, 1, 12, 0, 0)
 TABLES = ["absence_type_raw", "absence_raw", "order_feed", "txn_feed", "event_envelopes", "customer_cdc"]
@@ -45,6 +45,8 @@ CASES = [
     (order_quality.remediation_backlog, order_quality_sql.REMEDIATION_BACKLOG_COUNTS, ()),
     (order_quality.file_quality_profile, order_quality_sql.FILE_QUALITY_COUNTS, ()),
     (order_quality.order_key_backfill, order_quality_sql.SALES_LINES_WITH_BACKFILLED_KEYS, ()),
+    (order_quality.late_sales_profile, order_quality_sql.LATE_LINES_PER_SUBSIDIARY_AND_DAY, ()),
+    (scorecard.scorecard_restatements, orders_sql.SCORECARD_ROWS_CHANGED_BY_LATE_LINES, ()),
     (quality_report.expectation_report, quality_report_sql.RULE_VIOLATION_COUNTS, ()),
     (multiplex.marketing_intermediate, multiplex_sql.MARKETING_FIELDS, ()),
     (multiplex.logistics_intermediate, multiplex_sql.LOGISTICS_FIELDS, ()),
@@ -72,7 +74,7 @@ CASES = [
 # Jobs with a fail rule that the odd tables break on purpose (NULL keys or order times).
 FAILS_ON_ODD = {
     absence.absence_type_cleaned, absence.absence_type_scd1, absence.dim_absence,
-    orders.orders_silver, orders.daily_scorecard, orders.product_performance,
+    orders.orders_silver, orders.daily_scorecard, orders.product_performance, scorecard.scorecard_restatements,
     customers.customer_changes_clean, customers.customer_history, customers.current_customers,
     customers.removed_customers, customers.customer_history_lookup, customers.customers_as_of,
 }
