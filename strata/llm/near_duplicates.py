@@ -42,6 +42,8 @@ _MOST = 127
 _FACING = 256
 #: Sets of one meeting place in a block; a task compares at most two blocks.
 _BLOCK = 512
+#: Rows of meeting places with the same first set that go to one task, and pairs it remembers to pass on only once.
+_TOGETHER, _REMEMBERED = 50_000, 500_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +207,7 @@ def _cross_pairs(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None  # the last task's rows, which may go on in the next batch
+        seen: set[tuple[int, int]] = set()
         for batch in chain(batches, [None]):
             ready = waiting
             if batch is not None:
@@ -216,25 +219,40 @@ def _cross_pairs(percent: int):
                 rows = rows if waiting is None else [np.concatenate(both) for both in zip(waiting, rows)]
                 whole = int(np.argmax((rows[0] == rows[0][-1]).all(axis=1)))
                 ready, waiting = [c[:whole] for c in rows], [c[whole:] for c in rows]
-            found = list(pairs(*ready)) if ready is not None and len(ready[0]) else []
-            a, b = (np.concatenate(side) if found else np.zeros(0, np.int64) for side in (zip(*found) if found else "ab"))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            found = pairs(*ready) if ready is not None and len(ready[0]) else ()
+            new = {pair for a, b in found for pair in zip(a.tolist(), b.tolist())} - seen
+            if len(seen) > _REMEMBERED:
+                seen.clear()
+            seen |= new
+            yield pa.RecordBatch.from_arrays([pa.array([p[side] for p in new], pa.int64()) for side in (0, 1)], ["a", "b"])
     return run
 
 
 def _pairs_across(apart: DataFrame, owned: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that meet at a shingle in different groups and could be similar."""
+    """Pairs (a, b) of sets that meet at a shingle in different groups and could be similar.
+
+    Near copies meet at many shingles.  Of all places where exactly the same sets
+    meet (told by two 64-bit checksums and their number) one is enough, and
+    places with the same first set go to the same tasks, which pass on a pair once.
+    """
     known = owned.select("set_id", "parts").dropDuplicates(["set_id"])
-    crowds = apart.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
+    places = apart.groupBy("code").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("sum_a"),
+        F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("sum_b"), F.min("set_id").alias("first"))
+    places = settled(places.groupBy("n", "sum_a", "sum_b").agg(F.min("code").alias("code"), F.min("first").alias("first")))
+    shares = places.groupBy("first").agg(F.ceil(F.sum("n") / _TOGETHER).alias("shares"))
+    crowds = places.join(shares, "first").select(
+        "code", "first", F.pmod(F.xxhash64("code"), "shares").alias("share"), F.ceil(F.col("n") / _BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), "blocks")
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
                       lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
     rows = (apart.join(crowds, "code").withColumn("block", block).join(known, "set_id")
             .withColumn("other", F.explode(others))
-            .select("code", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                    "group", "set_id", "size", "parts"))
-    return rows.repartition("code", "low", "high").sortWithinPartitions("code", "low", "high").mapInArrow(
-        _cross_pairs(percent), "a bigint, b bigint").distinct()
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    task = ["first", "share", "low", "high"]
+    return (rows.repartition(*task).sortWithinPartitions(*task, "code")
+            .select("code", "low", "high", "group", "set_id", "size", "parts")
+            .mapInArrow(_cross_pairs(percent), "a bigint, b bigint").distinct())
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, ranks: np.ndarray, width: int, percent: int) -> DataFrame:

@@ -90,8 +90,9 @@ def fit(rated: DataFrame, most: int = TRAINING_DOCUMENTS) -> Grader:
                     rows[at + i] = own
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32())), batch.column(1)], ["f", "grade"])
 
-    table = rated.select("text", F.col("grade").cast("int")).limit(most).mapInArrow(
-        encoded, "f array<int>, grade int").toArrow()
+    # Texts are turned into features where they are read; only those are gathered.
+    table = rated.select("text", F.col("grade").cast("int")).mapInArrow(
+        encoded, "f array<int>, grade int").limit(most).toArrow()
     if not table.num_rows:
         return Grader(np.zeros(0, np.int64), np.zeros(0), np.array([-2.0, -1.0]))
     lists = table.column("f").combine_chunks()
