@@ -60,7 +60,7 @@ class WordEncoder:
             self.after_space.clear()
         split = [None if self._other_spaces.search(t) or any(s in t for s in self.special) else t.split(" ")
                  for t in texts]
-        new = list(set().union(*[s[1:] for s in split if s]) - self.after_space.keys())
+        new = list(set().union(*[s[1:] for s in split if s]).difference(self.after_space))
         self.after_space.update(zip(new, self._encode([" " + w for w in new])))
         heads = iter(self._encode([t if s is None else s[0] for t, s in zip(texts, split)]))
         return [next(heads) + (b"" if s is None else b"".join(map(self.after_space.__getitem__, s[1:])))
