@@ -4,7 +4,8 @@ Three patterns find credentials of known shape.  For the rest, candidate
 strings (what known credentials and allow-list patterns leave of long unbroken
 runs with letters) are read through a sliding window: the window's Shannon entropy follows from its character counts,
 which change by one character in and one out at each step.  A candidate is
-reported where the entropy reaches the threshold of its character class.  Everything is column expressions evaluated
+reported where the entropy reaches the threshold of its character class, unless it reads like an ordinary name such
+as ``CheckpointFileManager``.  Everything is column expressions evaluated
 where the text is, so no row moves.
 """
 
@@ -25,6 +26,15 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character class of a candidate, and the bits a window's entropy must reach; the first class that fits counts.
 CLASSES = (("^[^0-9]+$", 4.0), ("^[0-9A-Fa-f-]+$", 3.0), ("^[a-z0-9_-]+$|^[A-Z0-9_-]+$", 3.6), ("", 3.8))
+#: Signs that a candidate is no name made of words: a letter after a digit, a letter or two on their own (but for short
+#: words), or many consonants in a row.  Without lower case, names show fewer of them, so the last sign is stricter.
+UNLIKE_NAMES = "|".join((
+    "[0-9][a-z]",
+    "(?<![A-Za-z])[a-z](?![a-z])",
+    "(?!As|At|By|Co|Do|Id|If|In|Is|My|No|Of|On|Or|Re|To|Un|Up)[A-Z][a-z](?![a-z])",
+    "[b-df-hj-np-tv-xz]{5}|[B-DF-HJ-NP-TV-XZ]{6}|q(?!u)",
+    "^[^a-z]*(?:[0-9][A-Z]|[B-DF-HJ-NP-TV-XZ]{5})[^a-z]*$",
+))
 #: Random-looking parts that are no secrets: UUIDs, runs of the alphabet or of digits, image data, dates in paths.
 ALLOWED = (
     "(?<![0-9a-zA-Z])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![0-9a-zA-Z])",
@@ -140,7 +150,7 @@ def _random_strings(text: Column, known: Column, rank: int, allowed: Sequence[st
 
     def judge(span: Column) -> Column:
         return _bind(inside(span), lambda candidate: _bind(
-            F.when(candidate.rlike("[A-Za-z]"), _random_part(candidate)),
+            F.when(candidate.rlike("[A-Za-z]") & candidate.rlike(UNLIKE_NAMES), _random_part(candidate)),
             lambda part: F.when(part.isNotNull(), F.struct(
                 (span["start"] + part["first"]).alias("start"), span["rank"].alias("rank"),
                 (span["start"] + part["last"]).alias("stop")))))
@@ -185,10 +195,14 @@ def redacted(rows: DataFrame, mark: str = "[secret]", allowed: Sequence[str] = A
         lambda state: F.concat(F.array_join(state["parts"], ""),
                                F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
     found = F.size("_known") + F.size("_random") > 0
-    out = scan(rows, allowed).withColumn("text", F.when(found, clean).otherwise(F.col("text")))
-    if "n_chars" in rows.columns:
-        out = out.withColumn("n_chars", F.when(found, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars")))
-    return out.select(*rows.columns)
+    others = [c for c in rows.columns if c != "text"]
+    # The caller's other columns travel in a struct, so none can clash with the spans.
+    scanned = scan(rows.select("text", F.struct(F.lit(0), *[rows[f"`{c}`"] for c in others]).alias("_others")), allowed)
+    out = scanned.select("_others", F.when(found, clean).otherwise(F.col("text")).alias("text"), found.alias("_found"))
+    columns = {c: F.col("_others").getField(c) for c in others} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("_found"), F.char_length("text").cast("bigint")).otherwise(columns["n_chars"])
+    return out.select(*[columns[c].alias(c) for c in rows.columns])
 
 
 def _listed(spans: Column) -> Column:

@@ -43,3 +43,21 @@ def test_a_phrase_that_an_item_repeats_does_not_hide_the_passage(spark):
     rng.shuffle(parts)
     item = [w for part in parts for w in part + invented(rng, 5)]
     assert found(spark, [invented(rng, 9) + p + invented(rng, 9) for p in passages], [item]) == set(range(5))
+
+
+def test_short_items_are_found_whole_and_unchanged(spark):
+    rng = random.Random(3)
+    items = [invented(rng, n) for n in (1, 3, 4, 5, 8, 11)]
+    whole = [list(item) for item in items]
+    inside = [invented(rng, 20) + item + invented(rng, n) for n, item in enumerate(items)]
+    changed = [[*item[:-1], "new"] for item in items]
+    texts = whole + inside + changed
+    assert found(spark, texts, items) == {0, 1, 2, 3, 4, 5, 9, 10, 11}
+    assert found(spark, texts, [[]]) == found(spark, [[]], items) == set()
+
+
+def test_large_benchmarks_are_looked_up_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BROADCAST_SEEDS", 60)
+    rng = random.Random(4)
+    items = [invented(rng, n) for n in (6, 15, 15, 30)]
+    assert found(spark, [invented(rng, 7) + item for item in items] + [invented(rng, 50)], items) == {0, 1, 2, 3}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 from strata.llm import secrets
 
 
@@ -15,3 +18,27 @@ def test_the_rest_of_a_run_is_scanned(spark):
     assert all(key not in t and "[secret]" in t for t in clean[:3]), clean
     assert letters not in clean[3] and "[secret]" in clean[3]
     assert clean[4:] == texts[4:]
+
+
+def test_ordinary_names_stay_and_random_strings_of_every_kind_go(spark):
+    # All keys are random strings made up for this test.
+    names = ["AbstractFileContextBasedCheckpointFileManager", "BarrierJobUnsupportedRDDChainException",
+             "AdvancedTlsX509KeyManager", "org/example/warehouse/PartitionedTableCatalog", "MAXIMUM_BROADCAST_TABLE_SIZE",
+             "unbreakable_column_names_with_words"]
+    rng = random.Random(9)
+    alphabets = [string.ascii_letters, string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
+    keys = ["".join(rng.choices(a, k=40)) for a in alphabets for _ in range(30)]
+    rows = spark.createDataFrame(list(enumerate(names + keys)), "doc_id long, text string")
+    clean = [r["text"] for r in secrets.redacted(rows).orderBy("doc_id").collect()]
+    assert clean[:len(names)] == names
+    assert sum("[secret]" in t for t in clean[len(names):]) >= 0.95 * len(keys)
+
+
+def test_other_columns_keep_their_values(spark):
+    # The password is made up for this test.
+    rows = spark.createDataFrame([("a", "password=hunter22", "b", 17, None)],
+                                 "_known string, text string, _others string, n_chars long, `a.b` string")
+    out = secrets.redacted(rows)
+    assert out.columns == rows.columns
+    assert tuple(out.first()) == ("a", "[secret]", "b", 8, None)
+    assert secrets.redacted(rows.limit(0)).count() == 0

@@ -87,9 +87,9 @@ def test_leaks_survive_one_replaced_word_and_spare_other_texts(spark):
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(9, None)],
                                   "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in contamination.leaks(table(spark, texts), bench).collect()}
-    assert found == {(i, 0) for i in range(14)} | {(14, 1)}
+    assert found == {(i, 0) for i in range(14)} | {(14, 1), (16, 2)}
     kept = contamination.without_leaks(table(spark, texts), bench)
-    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(15, len(texts)))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [15, *range(17, len(texts))]
 
 
 def test_licenses_are_recognised_by_sentence(spark):
