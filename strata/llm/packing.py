@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.staging import settled
+from strata.llm.staging import settled, unused_name
 from strata.operators.keys import dense_keys
 from strata.sources.tables import read_table
 
@@ -202,7 +202,9 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS)
     columns named sequence_id or offset are replaced.
     """
     spark = pieces.sparkSession
-    placed = dense_keys(pieces.drop("sequence_id", "offset"), [F.col("length"), *map(F.col, order)], "_place")
+    pieces = pieces.drop("sequence_id", "offset")
+    place, slot = unused_name(pieces, "_place"), unused_name(pieces, "_slot")
+    placed = dense_keys(pieces, [F.col("length"), *map(F.col, order)], place)
     counts = {r["length"]: r["n"] for r in placed.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     next_place, at = {}, 1
     for size in sorted(counts):
@@ -215,12 +217,14 @@ def packed(pieces: DataFrame, order: list[str], capacity: int = SEQUENCE_TOKENS)
             next_place[size] += times * n
             offset += n * size
         sequence += times
-    plan = spark.createDataFrame(slots, "length long, _from long, _to long, _times long, _sequence long, _offset long")
-    rank = F.col("_place") - F.col("_from")
-    return (placed.join(F.broadcast(plan), "length").where("_place >= _from AND _place < _to")
-            .withColumn("sequence_id", F.col("_sequence") + F.pmod(rank, "_times"))
-            .withColumn("offset", F.col("_offset") + F.call_function("div", rank, F.col("_times")) * F.col("length"))
-            .select(*[c for c in placed.columns if c != "_place"], "sequence_id", "offset"))
+    plan = spark.createDataFrame(slots, "length long, first long, stop long, times long, sequence long, offset long")
+    plan = plan.select("length", F.struct("first", "stop", "times", "sequence", "offset").alias(slot))
+    found, at = F.col(slot), F.col(place)
+    rank = at - found["first"]
+    return (placed.join(F.broadcast(plan), "length").where((at >= found["first"]) & (at < found["stop"]))
+            .withColumn("sequence_id", found["sequence"] + F.pmod(rank, found["times"]))
+            .withColumn("offset", found["offset"] + F.call_function("div", rank, found["times"]) * F.col("length"))
+            .drop(place, slot))
 
 
 def packed_pieces(documents: DataFrame, tokenizer: str) -> DataFrame:

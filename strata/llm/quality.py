@@ -21,6 +21,8 @@ from strata.sources.tables import read_table
 #: Rated documents to learn from, at most; they are chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 12_000
 FEATURES = 1 << 18
+#: Documents at least this likely to have the best grade are kept.
+LEAST_GOOD = 0.5
 #: Features below this number tell a text's shape, the others are hashed words.
 _SHAPES = 64
 #: Words in fewer rated documents than this teach nothing.
@@ -143,7 +145,8 @@ def graded(text: Column, grader: Grader) -> Column:
         return pa.StructArray.from_arrays([pa.array(above[0] + above[1]), pa.array(above[1])],
                                           ["expected_grade", "good_probability"])
 
-    return judge(text)
+    # A deterministic function would run a second time for a filter on its result.
+    return judge.asNondeterministic()(text)
 
 
 def rated_documents(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -155,17 +158,18 @@ def rated_documents(documents: DataFrame, labels: DataFrame, most: int = TRAININ
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents more likely good than not, with all their columns and a struct ``_grade``.
+    """The documents more likely good than not, unchanged.
 
     NULL and empty texts are graded like any other text without words.  Works
     the same for repeated rows and NULL ids.
     """
     grader = fit(rated_documents(documents, labels))
-    return documents.withColumn("_grade", graded(F.col("text"), grader)).where("_grade.good_probability >= 0.5")
+    return documents.where(graded(F.col("text"), grader)["good_probability"] >= LEAST_GOOD)
 
 
 def selected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that pass the quality classifier, with expected grade and the probability of the best grade."""
-    kept = good_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"),
-                          read_table(spark, tables_dir, "labels"))
-    return kept.select("doc_id", "_grade.expected_grade", "_grade.good_probability")
+    documents = read_table(spark, tables_dir, "documents")
+    grader = fit(rated_documents(documents, read_table(spark, tables_dir, "labels")))
+    judged = documents.select("doc_id", graded(F.col("text"), grader).alias("grade"))
+    return judged.select("doc_id", "grade.*").where(F.col("good_probability") >= LEAST_GOOD)

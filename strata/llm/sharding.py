@@ -15,6 +15,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.staging import unused_name
 from strata.operators.keys import dense_keys
 from strata.sources.tables import read_table
 
@@ -60,10 +61,11 @@ def shuffled_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: in
     empty result.  Pass narrow rows: all columns are sorted and stored once.
     """
     rows = rows.drop("shard", "slot")
-    numbered = dense_keys(rows, [F.col(c) for c in order], "_row")
-    place = permuted(F.col("_row") - 1, numbered.count(), seed)
-    return (numbered.withColumn("_row", place).withColumn("shard", F.pmod("_row", F.lit(shards)).cast("int"))
-            .withColumn("slot", _div(F.col("_row"), shards)).drop("_row"))
+    row = unused_name(rows, "_row")
+    numbered = dense_keys(rows, [F.col(c) for c in order], row)
+    place = permuted(F.col(row) - 1, numbered.count(), seed)
+    return (numbered.withColumn(row, place).withColumn("shard", F.pmod(row, F.lit(shards)).cast("int"))
+            .withColumn("slot", _div(F.col(row), shards)).drop(row))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

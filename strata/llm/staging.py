@@ -41,3 +41,11 @@ class Staging:
     def discard(self, name: str) -> None:
         """Remove a table of this run that is no longer read."""
         self._delete(f"{self.root}/{name}")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, or with more underscores in front where ``rows`` has such a column already."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -242,3 +242,10 @@ def test_quality_grades_unseen_texts(spark):
     assert all(0 <= r["g"]["expected_grade"] <= 2 for r in odd)
     assert len(quality.fit(
         spark.createDataFrame([], "text string, grade int")).features) == 0
+
+
+def test_helper_columns_do_not_clash_with_the_callers(spark):
+    rows = spark.createDataFrame([(1, 5, "a", "b", "c"), (2, 7, "d", "e", "f")],
+                                 "doc_id long, length long, _place string, _from string, _row string")
+    for result in (packing.packed(rows, ["doc_id"], 20), sharding.shuffled_shards(rows, ["doc_id"], 2)):
+        assert sorted(tuple(r)[:5] for r in result.select(*rows.columns).collect()) == sorted(map(tuple, rows.collect()))
