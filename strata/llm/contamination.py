@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.staging import measured
 from strata.sources.tables import read_table
 
 #: Word places that count (1) under each mask.  Together they catch any two replaced words in 12.
@@ -106,5 +107,5 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, unchanged; rows with a NULL id are kept."""
-    return documents.join(leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(
-        *documents.columns)
+    leaky = measured(leaks(documents, benchmark).select("doc_id").distinct())
+    return documents.join(leaky, "doc_id", "left_anti").select(*documents.columns)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from strata.llm import wordhash
 from strata.llm.components import components
 from strata.llm.sketch import bit_set, may_hold
-from strata.llm.staging import Staging, settled
+from strata.llm.staging import Staging, measured, settled
 from strata.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -51,7 +51,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, offsets in wordhash.chunks(batch.column(0)):
             found = wordhash.words(data, offsets, lower=True)
-            counts += np.bincount((found.hashes % np.uint64(_CELLS)).astype(np.int64), minlength=_CELLS)
+            np.add.at(counts, (found.hashes % np.uint64(_CELLS)).astype(np.int64), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
@@ -339,5 +339,5 @@ def one_per_group(documents: DataFrame) -> DataFrame:
 
     Rows with a NULL id are kept.  Of rows equal in id and text one is kept.
     """
-    spare = duplicate_groups(documents).where("doc_id != component_id").select("doc_id").distinct()
+    spare = measured(duplicate_groups(documents).where("doc_id != component_id").select("doc_id").distinct())
     return documents.join(spare, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*documents.columns)

@@ -13,6 +13,16 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written to the shared folder and read back, so that Spark knows their size.
+
+    A join with them then moves the other side's rows only if these are too many to broadcast.
+    """
+    path = fresh_dir(df.sparkSession, "measured")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Staging:
     """Parquet tables written during one run; leaving the ``with`` block removes the run's own folder.
 

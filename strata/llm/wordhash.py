@@ -21,8 +21,9 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _BASE = 0xD1342543DE82EF95
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-#: Bytes of text handled at once; a longer text is still handled whole.
-CHUNK_BYTES = 1 << 21
+#: Bytes of text handled at once, each of which takes some 50 bytes of working memory; a longer text is still handled
+#: whole.
+CHUNK_BYTES = 1 << 19
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
 
 
