@@ -217,7 +217,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``spans`` lists kind:start:end by start; ``base_sha256`` is the digest of the same list without random strings.
     """
     found = scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("_known", lambda s, r=rank: s["rank"] == r)).cast("bigint").alias(f"n_{kind[0]}")
+    counts = [F.size(F.filter("_known", lambda s: s["rank"] == rank)).cast("bigint").alias(f"n_{kind[0]}")
               for rank, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("_known")), 256).alias("base_sha256"),
                         _listed(F.array_sort(F.concat("_known", "_random"))).alias("spans"))

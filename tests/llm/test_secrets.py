@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import string
 
@@ -42,3 +43,16 @@ def test_other_columns_keep_their_values(spark):
     assert out.columns == rows.columns
     assert tuple(out.first()) == ("a", "[secret]", "b", 8, None)
     assert secrets.redacted(rows.limit(0)).count() == 0
+
+
+def test_each_kind_is_counted_wherever_it_stands(spark, tmp_path):
+    # All credentials are made up for this test.
+    access, digits = "AKIA" + "Q7" * 8, "0a1b2c3d" * 3
+    texts = [f"password=hunter22 {digits}", f"{access} {access} token: abcdef", digits, f"{digits} {access}",
+             "password=hunter22 secret=hunter33 api_key=short", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    out = secrets.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in out] == [
+        (1, 0, 1), (1, 2, 0), (0, 0, 1), (0, 1, 1), (2, 0, 0), (0, 0, 0)]
+    assert out[0]["base_sha256"] == hashlib.sha256(b"assign:0:17,hex:18:42").hexdigest()
