@@ -42,7 +42,13 @@ def order_csv(spark, root):
     return bronze.order_flows(root)[0]
 
 
-CASES = {"order_csv": order_csv}
+def order_json(spark, root):
+    land(f"{root}/polar_trail_orders", "json", lambda i: f'{{"order_id": "P{i}", "qty": "1"}}\n')
+    return bronze.order_flows(root)[2]
+
+
+CASES = {f.__name__: f for f in [
+    order_csv, order_json]}
 
 
 @pytest.mark.parametrize("case", CASES)
