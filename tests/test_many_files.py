@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.session import fresh_dir
 from strata.sources import landing as L
+from strata.sources.schemas import ENVELOPE
 from strata.streaming import bronze
 
 FILES = 120
@@ -47,8 +49,21 @@ def order_json(spark, root):
     return bronze.order_flows(root)[2]
 
 
+def land_events(spark, root):
+    """One made-up message per file."""
+    rows = spark.range(0, FILES, 1, FILES).selectExpr(
+        "cast(id as string) key", """encode('{"event_id": "e"}', 'utf-8') value""", "'marketing' topic",
+        "0 partition", "id offset")
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in ENVELOPE.fields]).write.parquet(f"{root}/events")
+
+
+def events(spark, root):
+    land_events(spark, root)
+    return bronze.envelope_flow(f"{root}/events")
+
+
 CASES = {f.__name__: f for f in [
-    order_csv, order_json]}
+    order_csv, order_json, events]}
 
 
 @pytest.mark.parametrize("case", CASES)
