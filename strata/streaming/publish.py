@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strata.session import small_files_session
+from strata.sources.landing import MAX_FILES_PER_BATCH
+
 
 def publish_stream(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
                    fmt: str = "parquet") -> None:
     """Stream every not-yet-published row of the Parquet table at ``source`` into ``target``."""
-    rows = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    rows = (small_files_session(spark, MAX_FILES_PER_BATCH).readStream.schema(schema).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").option("maxFileAge", "36500d").parquet(source))
     query = (rows.writeStream.format(fmt).option("path", target).option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start())

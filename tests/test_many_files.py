@@ -11,6 +11,7 @@ from strata.session import fresh_dir
 from strata.sources import landing as L
 from strata.sources.schemas import ENVELOPE
 from strata.streaming import bronze
+from strata.streaming.publish import publish_stream
 
 FILES = 120
 
@@ -73,3 +74,13 @@ def test_many_small_files_take_few_tasks(spark, case):
     tasks = tasks_of_jobs(spark, lambda: flow.run(spark, f"{root}/table", f"{root}/checkpoint"))
     assert L.read_bronze(spark, f"{root}/table").count() == FILES
     assert 0 < tasks < FILES
+
+
+def test_publishing_many_small_files_takes_few_tasks(spark):
+    root = fresh_dir(spark, "many-files")
+    spark.range(0, FILES, 1, FILES).write.parquet(f"{root}/silver")
+    schema = spark.read.parquet(f"{root}/silver").schema
+    tasks = tasks_of_jobs(spark, lambda: publish_stream(spark, f"{root}/silver", schema, f"{root}/gold",
+                                                        f"{root}/checkpoint"))
+    assert spark.read.parquet(f"{root}/gold").count() == FILES
+    assert 0 < tasks < FILES
