@@ -63,8 +63,13 @@ def events(spark, root):
     return bronze.envelope_flow(f"{root}/events")
 
 
+def events_with_quarantine(spark, root):
+    land_events(spark, root)
+    return bronze.envelope_flow(f"{root}/events", f"{root}/malformed")
+
+
 CASES = {f.__name__: f for f in [
-    order_csv, order_json, events]}
+    order_csv, order_json, events, events_with_quarantine]}
 
 
 @pytest.mark.parametrize("case", CASES)
