@@ -68,8 +68,13 @@ def events_with_quarantine(spark, root):
     return bronze.envelope_flow(f"{root}/events", f"{root}/malformed")
 
 
+def sales_csv(spark, root):
+    land(f"{root}/sales", "csv", lambda i: f"order_id,quantity\nS{i},1\n")
+    return bronze.sales_flow(f"{root}/sales")
+
+
 CASES = {f.__name__: f for f in [
-    order_csv, order_json, events, events_with_quarantine]}
+    order_csv, order_json, events, events_with_quarantine, sales_csv]}
 
 
 @pytest.mark.parametrize("case", CASES)
