@@ -94,3 +94,13 @@ def test_publishing_many_small_files_takes_few_tasks(spark):
                                                         f"{root}/checkpoint"))
     assert spark.read.parquet(f"{root}/gold").count() == FILES
     assert 0 < tasks < FILES
+
+
+def test_files_landed_later_take_few_tasks_too(spark):
+    root = fresh_dir(spark, "many-files")
+    for part in ("first", "second"):
+        land(f"{root}/sales/{part}", "csv", lambda i: f"order_id,quantity\n{part}{i},1\n")
+        flow = bronze.sales_flow(f"{root}/sales")
+        tasks = tasks_of_jobs(spark, lambda: flow.run(spark, f"{root}/table", f"{root}/checkpoint"))
+        assert 0 < tasks < FILES
+    assert L.read_bronze(spark, f"{root}/table").select("order_id").distinct().count() == 2 * FILES
