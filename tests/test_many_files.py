@@ -73,8 +73,17 @@ def sales_csv(spark, root):
     return bronze.sales_flow(f"{root}/sales")
 
 
+def land_customers(root):
+    land(f"{root}/customers", "json", lambda i: f'{{"customer_id": {i}, "operation": "NEW", "timestamp": 1}}\n')
+
+
+def customer_json_with_stored_schema(spark, root):
+    land_customers(root)
+    return bronze.customer_flow(spark, f"{root}/customers", schema_path=f"{root}/schema")
+
+
 CASES = {f.__name__: f for f in [
-    order_csv, order_json, events, events_with_quarantine, sales_csv]}
+    order_csv, order_json, events, events_with_quarantine, sales_csv, customer_json_with_stored_schema]}
 
 
 @pytest.mark.parametrize("case", CASES)
