@@ -77,13 +77,18 @@ def land_customers(root):
     land(f"{root}/customers", "json", lambda i: f'{{"customer_id": {i}, "operation": "NEW", "timestamp": 1}}\n')
 
 
+def customer_json(spark, root):
+    land_customers(root)
+    return bronze.customer_flow(spark, f"{root}/customers")
+
+
 def customer_json_with_stored_schema(spark, root):
     land_customers(root)
     return bronze.customer_flow(spark, f"{root}/customers", schema_path=f"{root}/schema")
 
 
 CASES = {f.__name__: f for f in [
-    order_csv, order_json, events, events_with_quarantine, sales_csv, customer_json_with_stored_schema]}
+    order_csv, order_json, events, events_with_quarantine, sales_csv, customer_json, customer_json_with_stored_schema]}
 
 
 @pytest.mark.parametrize("case", CASES)
