@@ -87,8 +87,14 @@ def customer_json_with_stored_schema(spark, root):
     return bronze.customer_flow(spark, f"{root}/customers", schema_path=f"{root}/schema")
 
 
-CASES = {f.__name__: f for f in [
-    order_csv, order_json, events, events_with_quarantine, sales_csv, customer_json, customer_json_with_stored_schema]}
+def absence_xml(spark, root):
+    land(f"{root}/absence", "xml", lambda i: f"<object_interface>\n<absence><abs_identifier>{i}</abs_identifier>"
+                                             "</absence>\n</object_interface>\n")
+    return bronze.absence_flow(spark, f"{root}/absence")
+
+
+CASES = {f.__name__: f for f in (order_csv, order_json, events, events_with_quarantine, sales_csv, customer_json,
+                                 customer_json_with_stored_schema, absence_xml)}
 
 
 @pytest.mark.parametrize("case", CASES)
