@@ -106,6 +106,23 @@ def test_many_small_files_take_few_tasks(spark, case):
     assert 0 < tasks < FILES
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session whose tasks read little each, so that many files would need many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    return session
+
+
+@pytest.mark.parametrize("case", ["order_csv", "order_json"])
+def test_small_files_share_tasks_by_their_size(small_tasks, case):
+    root = fresh_dir(small_tasks, "many-files")
+    flow = CASES[case](small_tasks, root)
+    tasks = tasks_of_jobs(small_tasks, lambda: flow.run(small_tasks, f"{root}/table", f"{root}/checkpoint"))
+    assert L.read_bronze(small_tasks, f"{root}/table").count() == FILES
+    assert 0 < tasks < FILES // 3
+
+
 def test_publishing_many_small_files_takes_few_tasks(spark):
     root = fresh_dir(spark, "many-files")
     spark.range(0, FILES, 1, FILES).write.parquet(f"{root}/silver")
