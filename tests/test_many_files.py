@@ -141,3 +141,13 @@ def test_files_landed_later_take_few_tasks_too(spark):
         tasks = tasks_of_jobs(spark, lambda: flow.run(spark, f"{root}/table", f"{root}/checkpoint"))
         assert 0 < tasks < FILES
     assert L.read_bronze(spark, f"{root}/table").select("order_id").distinct().count() == 2 * FILES
+
+
+def test_files_landed_later_share_tasks_by_their_size(small_tasks):
+    root = fresh_dir(small_tasks, "many-files")
+    flow = bronze.sales_flow(f"{root}/sales")
+    for part in ("first", "second"):
+        land(f"{root}/sales/{part}", "csv", lambda i: f"order_id,quantity\n{part}{i},1\n")
+        tasks = tasks_of_jobs(small_tasks, lambda: flow.run(small_tasks, f"{root}/table", f"{root}/checkpoint"))
+        assert 0 < tasks < FILES // 3
+    assert L.read_bronze(small_tasks, f"{root}/table").select("order_id").distinct().count() == 2 * FILES
