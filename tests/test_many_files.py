@@ -114,7 +114,7 @@ def small_tasks(spark):
     return session
 
 
-@pytest.mark.parametrize("case", ["order_csv", "order_json", "events_with_quarantine", "sales_csv"])
+@pytest.mark.parametrize("case", ["order_csv", "order_json", "events_with_quarantine", "sales_csv", "absence_xml"])
 def test_small_files_share_tasks_by_their_size(small_tasks, case):
     root = fresh_dir(small_tasks, "many-files")
     flow = CASES[case](small_tasks, root)
