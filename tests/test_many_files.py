@@ -115,7 +115,7 @@ def small_tasks(spark):
 
 
 @pytest.mark.parametrize("case", ["order_csv", "order_json", "events_with_quarantine", "sales_csv", "absence_xml",
-                                  "customer_json"])
+                                  "customer_json", "customer_json_with_stored_schema"])
 def test_small_files_share_tasks_by_their_size(small_tasks, case):
     root = fresh_dir(small_tasks, "many-files")
     flow = CASES[case](small_tasks, root)
