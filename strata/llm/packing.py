@@ -38,7 +38,8 @@ class WordEncoder:
 
     A byte-level tokenizer never merges across a space that starts a word, so
     the ids of a text are those of its words, each with the space before it.
-    Texts where spaces do not merely separate words are encoded whole.
+    Texts where spaces do not merely separate words are encoded whole.  New words
+    are encoded as one text and told apart by the bytes that each token stands for.
     """
 
     _other_spaces = re.compile(r" (?=\s|$)")
@@ -49,11 +50,31 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes of each token; a byte-level vocabulary writes every byte as one character.
+        self.token_sizes = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+        self.token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.after_space: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it."""
+        if not words:
+            return []
+        joined = " " + " ".join(words)
+        if not any(s in joined for s in self.special):
+            ids = self._encode([joined])[0]
+            token_ends = np.cumsum(self.token_sizes[np.frombuffer(ids, "<u4")])
+            word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            last = np.searchsorted(token_ends, word_ends)
+            # A tokenizer that changes the text first, or joins words, needs them one by one.
+            if token_ends[-1] == word_ends[-1] and (token_ends[last] == word_ends).all():
+                stops = (4 * (last + 1)).tolist()
+                return [ids[a:b] for a, b in zip([0, *stops], stops)]
+        return self._encode([" " + w for w in words])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.after_space) > REMEMBERED_WORDS:
@@ -61,7 +82,7 @@ class WordEncoder:
         split = [None if self._other_spaces.search(t) or any(s in t for s in self.special) else t.split(" ")
                  for t in texts]
         new = list(set().union(*[s[1:] for s in split if s]).difference(self.after_space))
-        self.after_space.update(zip(new, self._encode([" " + w for w in new])))
+        self.after_space.update(zip(new, self._encode_words(new)))
         heads = iter(self._encode([t if s is None else s[0] for t, s in zip(texts, split)]))
         return [next(heads) + (b"" if s is None else b"".join(map(self.after_space.__getitem__, s[1:])))
                 for s in split]

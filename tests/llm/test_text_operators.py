@@ -181,6 +181,25 @@ def test_word_encoder_equals_the_tokenizer():
     assert [list(memoryview(b).cast("I")) for b in encoder.encode(texts)] == want
 
 
+def test_new_words_reach_the_tokenizer_as_one_text():
+    texts = [" ".join(f"w{i}é{j}" for j in range(100)) for i in range(20)]
+    encoder = packing.WordEncoder(tokenizer_path())
+    encode, given = encoder._encode, []
+    encoder._encode = lambda part: given.extend(part) or encode(part)
+    got = encoder.encode(texts)
+    assert len(given) == 1 + len(texts)
+    assert got == encode(texts)
+
+
+def test_words_are_encoded_one_by_one_if_the_tokenizer_changes_texts():
+    from tokenizers import normalizers
+
+    encoder = packing.WordEncoder(tokenizer_path())
+    encoder.tokenizer.normalizer = normalizers.Replace("e", "some")
+    texts = ["we see the sea", "e ee eee"]
+    assert encoder.encode(texts) == encoder._encode(texts)
+
+
 def best_fit(lengths, room):
     left = []
     for size in sorted(lengths, reverse=True):
